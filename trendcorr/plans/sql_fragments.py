@@ -44,12 +44,13 @@ cases AS (
         FROM case_rows) WHERE rn = 1
 )"""
 
-# Weekly rows per tracker (needs REVIEWS_CTE and a ``case_days_src`` CTE with
-# area_code, obs_date, number_of_cases).
+# Weekly rows per tracker (needs a ``tracker_reviews`` CTE with product_id,
+# date, review and a ``case_days_src`` CTE with area_code, obs_date,
+# number_of_cases).
 TRACKER_WEEKLY_CTE = f"""
 matches AS (
   SELECT t.tracker_id, r.date, count(*) AS matches
-  FROM trackers t JOIN reviews r ON r.product_id = t.product_id AND r.date > t.start_date
+  FROM trackers t JOIN tracker_reviews r ON r.product_id = t.product_id AND r.date > t.start_date
   WHERE regexp_matches(r.review, {keyword_regex('t.keywords')})
   GROUP BY ALL
 ),

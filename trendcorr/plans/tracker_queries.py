@@ -106,6 +106,7 @@ def top_trackers_by_correlation(spark: SparkSession, root: str, k: int = 10) ->
 
 _WEEKLY_BASE = f"""WITH {REVIEWS_CTE.strip()},
 {CASES_CTE.strip()},
+tracker_reviews AS (SELECT * FROM reviews),
 case_days_src AS (SELECT area_code, obs_date, number_of_cases FROM cases),
 {TRACKER_WEEKLY_CTE.strip()}"""
 
