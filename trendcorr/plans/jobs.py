@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from trendcorr.functions.dates import DEFAULT_MARK, utc_date
 from trendcorr.operators.cases import case_quarantine, case_series
+from trendcorr.functions.text import remove_emoji
 from trendcorr.operators.reviews import clean_reviews
 from trendcorr.plans.weekly import weekly_correlation
 from trendcorr.session import checkpoint_root, new_work_dir
@@ -58,6 +59,14 @@ class JobTables:
     def daily_counts(self) -> str:
         return f"{self.database}.daily_review_counts"
 
+    @property
+    def page_reviews(self) -> str:
+        return f"{self.database}.page_reviews"
+
+    @property
+    def page_status(self) -> str:
+        return f"{self.database}.page_status"
+
     def targets(self) -> list[str]:
         return [self.reviews, self.daily_cases, self.weekly]
 
@@ -248,3 +257,58 @@ def incremental_append(spark: SparkSession, product_reviews: DataFrame, table: s
                 .select("review_id", "product_id", "date", "review"))
         total += append_after_marks(rows, table, default=default, id_col="review_id")
     return total
+
+
+def ingest_reviews_job(spark: SparkSession, pages: DataFrame, tables: JobTables,
+                       default: str = DEFAULT_MARK, max_pages: int | None = None) -> int:
+    """Turn crawled pages into cleaned review rows past each product's mark.
+
+    Steps: select texts and dates from the HTML (once per page), pair them by
+    position, cut each crawl at its mark, append the rows (which advances
+    the product's mark) and rewrite the per-page status table.  ``max_pages``
+    bounds the pages read per crawl.  Returns the rows appended.
+    """
+    from trendcorr.operators import crawl as cr
+
+    catalog.create_table(spark, tables.page_reviews, catalog.PAGE_REVIEWS_SCHEMA)
+    catalog.create_table(spark, tables.page_status, catalog.PAGE_STATUS_SCHEMA)
+    marks = stored_marks(spark, tables.page_reviews, ("product_id",), "date") \
+        .withColumnRenamed("_mark", "mark")
+    parts = cr.page_parts(pages, error_pages_count=False, max_pages=max_pages)
+    parts = parts.checkpoint(eager=True)
+    trimmed = cr.trim_surplus_dates(parts)
+    pairs = cr.pair_by_position(trimmed)
+    crawl_marks = cr.crawl_marks(parts, pairs, marks, default).checkpoint(eager=True)
+    rows = (pairs.join(crawl_marks, "crawl_id")
+            .where((F.col("date_page_no") <= F.col("stop_page")) &
+                   (F.col("date") > F.col("mark")))
+            .select("crawl_id", "product_id", "position", "date",
+                    remove_emoji("review").alias("review")))
+    appended = catalog.append_rows(rows, tables.page_reviews)
+    catalog.overwrite_table(cr.page_status(parts, crawl_marks), tables.page_status)
+    return appended
+
+
+def weekly_job_from_raw(spark: SparkSession, trackers: DataFrame, pages: DataFrame,
+                        feeds: DataFrame, tables: JobTables,
+                        default: str = DEFAULT_MARK) -> DataFrame:
+    """The whole job from raw inputs.
+
+    1. ingest cases from the API responses into the daily case table;
+    2. ingest reviews from the crawled pages;
+    3. append daily review counts (default keywords) past each product's mark;
+    4. rewrite the weekly correlation table from the two stored series.
+
+    A line paired in two crawls counts in each.  Returns the weekly table.
+    """
+    from trendcorr.functions.text import DEFAULT_KEYWORDS
+
+    ingest_cases_job(spark, feeds, tables, default)
+    ingest_reviews_job(spark, pages, tables, default)
+    page_rows = spark.table(tables.page_reviews)
+    append_daily_counts(page_rows.select("product_id", "date", "review"), tables.daily_counts,
+                        DEFAULT_KEYWORDS, default)
+    weekly = weekly_correlation(trackers, page_rows, spark.table(tables.daily_cases))
+    create_targets(spark, tables)
+    catalog.overwrite_table(weekly, tables.weekly)
+    return spark.table(tables.weekly)
