@@ -87,3 +87,10 @@ def weekly_job_from_raw(spark: SparkSession, root: str) -> DataFrame:
     tables = jobs.new_job_database(spark, "from_raw")
     return jobs.weekly_job_from_raw(spark, src.trackers, src.review_pages, src.case_feeds,
                                     tables)
+
+
+PAGE_URLS_SQL = """
+SELECT product_id, CAST(n AS INTEGER) AS page_no,
+       'https://reviews.example.test/p/' || product_id ||
+       '/reviews?filter=critical&sort=recent&page=' || n AS url
+FROM products, range(1, 6) AS t(n)"""
