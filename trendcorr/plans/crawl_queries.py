@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from trendcorr.functions.dates import DEFAULT_MARK
 from trendcorr.operators import crawl as cr
 from trendcorr.plans import jobs
+from trendcorr.session import checkpoint_root
 from trendcorr.sources.tables import Inputs
+from trendcorr.sources.web import fetch_urls as fetch_pages
 from trendcorr.sources.web import page_urls as make_page_urls
 
 # Address template of a product's critical reviews, newest first.
@@ -80,6 +82,18 @@ def page_urls(spark: SparkSession, root: str) -> DataFrame:
     return make_page_urls(Inputs(spark, root).products, REVIEW_PAGE_TEMPLATE, 5)
 
 
+def fetch_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch the review page addresses of every product; keep status, body and error.
+
+    Requests are spread over the session's default parallelism.  The result
+    is written once (checkpointed) so later actions do not fetch again.
+    """
+    urls = page_urls(spark, root)
+    fetched = fetch_pages(urls, partitions=spark.sparkContext.defaultParallelism)
+    checkpoint_root(spark)
+    return fetched.checkpoint(eager=True)
+
+
 def weekly_job_from_raw(spark: SparkSession, root: str) -> DataFrame:
     """The whole job from raw inputs: API responses and crawled pages to the
     weekly correlation table."""

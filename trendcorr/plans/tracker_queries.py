@@ -15,6 +15,7 @@ from trendcorr.functions.dates import format_date
 from trendcorr.functions.stats import round_coefficient
 from trendcorr.operators.cases import case_series
 from trendcorr.operators.reviews import valid_reviews
+from trendcorr.operators.runs import batch_restart_history
 from trendcorr.operators.series import series_pearson
 from trendcorr.plans import weekly as weekly_plan
 from trendcorr.plans.sql_fragments import (CASES_CTE, REVIEWS_CTE, TRACKER_WEEKLY_CTE,
@@ -104,6 +105,14 @@ def top_trackers_by_correlation(spark: SparkSession, root: str, k: int = 10) ->
                       "correlation_coeff")
 
 
+def tracker_series_batch_restart(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly table as repeated Monday runs with strict marks leave it:
+    the coefficient restarts with every run."""
+    trackers, valid, series = _weekly_inputs(spark, root)
+    aligned = weekly_plan.tracker_aligned_days(trackers, valid, series)
+    return batch_restart_history(aligned, trackers)
+
+
 _WEEKLY_BASE = f"""WITH {REVIEWS_CTE.strip()},
 {CASES_CTE.strip()},
 tracker_reviews AS (SELECT * FROM reviews),
