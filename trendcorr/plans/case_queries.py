@@ -59,6 +59,14 @@ def revised_case_reports(spark: SparkSession, root: str) -> DataFrame:
     return cs.revised_case_reports(_reports(spark, root))
 
 
+def upsert_case_series(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all landed case reports, in yearly load batches, into an empty daily table."""
+    from trendcorr.plans import jobs
+    tables = jobs.new_job_database(spark, "upsert_cases")
+    return jobs.upsert_case_series(spark, _reports(spark, root), tables).select(
+        "area_code", "obs_date", "number_of_cases", "loaded_at")
+
+
 def unknown_area_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per source table, area codes that match no ``areas.area_code`` exactly.
 
@@ -146,3 +154,6 @@ WHERE area_code NOT IN (SELECT area_code FROM areas WHERE area_code IS NOT NULL)
 UNION ALL
 SELECT 'case_feeds', area_code, count(*) FROM case_feeds
 WHERE area_code NOT IN (SELECT area_code FROM areas WHERE area_code IS NOT NULL) GROUP BY area_code"""
+
+
+UPSERT_CASE_SERIES_SQL = f"{_CS} SELECT area_code, obs_date, number_of_cases, loaded_at FROM cases"

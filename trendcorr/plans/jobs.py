@@ -141,6 +141,24 @@ def merge_cases(spark: SparkSession, reports: DataFrame, table: str) -> int:
     return n
 
 
+def upsert_case_series(spark: SparkSession, reports: DataFrame, tables: JobTables,
+                       batch_unit: str = "year") -> DataFrame:
+    """Merge landed case reports into the daily case table in load-time batches.
+
+    Batches are the UTC ``batch_unit`` periods of ``loaded_at``, oldest
+    first; invalid days and null counts go to the quarantine table.  Any
+    batching gives the same final table.  Returns the daily case table.
+    """
+    create_targets(spark, tables)
+    period = F.trunc(utc_date("loaded_at"), batch_unit)
+    starts = [r["p"] for r in reports.select(period.alias("p")).distinct().orderBy("p").collect()]
+    for p in starts:
+        batch = reports.where(period == F.lit(p))
+        merge_cases(spark, batch, tables.daily_cases)
+        quarantine_cases(spark, batch, tables.quarantine)
+    return spark.table(tables.daily_cases)
+
+
 def quarantine_cases(spark: SparkSession, reports: DataFrame, table: str) -> int:
     """Record case rows with invalid days or null counts (once per distinct row)."""
     bad = case_quarantine(reports).select(
