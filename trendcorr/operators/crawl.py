@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -144,19 +145,32 @@ def crawl_summary(parts: DataFrame) -> DataFrame:
 
 def _walk_crawls(pdf: pd.DataFrame) -> pd.DataFrame:
     """Sequential walk over one product's crawls (one compact row per page)."""
-    pdf = pdf.assign(last=pd.to_datetime(pdf["last"]), top=pd.to_datetime(pdf["top"]),
-                     initial_mark=pd.to_datetime(pdf["initial_mark"]))
-    pdf = pdf.sort_values(["crawl_start", "crawl_id", "page_no"])
-    mark = pdf["initial_mark"].iloc[0]
-    out = []
-    for crawl_id, pg in pdf.groupby("crawl_id", sort=False):
-        stops = pg[pg["last"].notna() & (pg["last"] <= mark)]["page_no"]
-        stop = int(stops.iloc[0]) if len(stops) else int(pg["page_no"].iloc[-1])
-        out.append((crawl_id, mark.date(), stop))
-        tops = pg[pg["page_no"] <= stop]["top"].dropna()
-        if len(tops):
-            mark = max(mark, tops.max())
-    return pd.DataFrame(out, columns=["crawl_id", "mark", "stop_page"])
+    epoch = pd.Timestamp("1970-01-01")
+    none = np.iinfo(np.int64).min
+
+    def days(col: str) -> np.ndarray:
+        d = (pd.to_datetime(pdf[col]) - epoch).dt.days
+        return d.fillna(none).to_numpy(dtype=np.int64)
+
+    order = np.lexsort((pdf["page_no"].to_numpy(), pdf["crawl_id"].to_numpy(),
+                        pdf["crawl_start"].to_numpy()))
+    crawl = pdf["crawl_id"].to_numpy()[order]
+    page_no = pdf["page_no"].to_numpy()[order]
+    last, top = days("last")[order], days("top")[order]
+    mark = int(days("initial_mark")[0])
+    starts = np.flatnonzero(np.r_[True, crawl[1:] != crawl[:-1]])
+    ends = np.r_[starts[1:], len(crawl)]
+    out_crawl, out_mark, out_stop = [], [], []
+    for a, b in zip(starts, ends):
+        stops = np.flatnonzero((last[a:b] != none) & (last[a:b] <= mark))
+        k = a + (int(stops[0]) if len(stops) else b - a - 1)
+        out_crawl.append(int(crawl[a]))
+        out_mark.append((epoch + pd.Timedelta(days=mark)).date())
+        out_stop.append(int(page_no[k]))
+        best = int(top[a:k + 1].max())
+        if best != none:
+            mark = max(mark, best)
+    return pd.DataFrame({"crawl_id": out_crawl, "mark": out_mark, "stop_page": out_stop})
 
 
 def crawl_marks(parts: DataFrame, pairs: DataFrame,

@@ -35,51 +35,69 @@ RUN_SCHEMA = ("tracker_id long, run_date date, week date, num_no_scent_reviews l
               "number_of_covid_cases_weekly long, correlation_coeff double")
 
 
-def _pearson(x: np.ndarray, y: np.ndarray) -> float | None:
-    if len(x) < 2:
-        return None
-    dx, dy = x - x.mean(), y - y.mean()
-    vx, vy = float((dx * dx).sum()), float((dy * dy).sum())
-    if vx == 0 or vy == 0:
-        return None
-    return max(-1.0, min(1.0, float((dx * dy).sum()) / np.sqrt(vx * vy)))
-
-
-def _one_run(days: pd.DataFrame, mark: pd.Timestamp):
-    """Weekly rows a run writes from its window of days (already cut to the window)."""
-    cum = days["cumulative"].to_numpy(dtype="int64")
-    new = np.concatenate([[0], np.diff(cum)]) if len(cum) else cum
-    week = days["date"] - pd.to_timedelta(days["date"].dt.weekday, unit="D")
-    frame = pd.DataFrame({"week": week, "m": days["matches"].to_numpy(), "c": new})
-    sums = frame.groupby("week", sort=True).sum()
-    full = pd.date_range(sums.index.min(), sums.index.max(), freq="7D")
-    sums = sums.reindex(full, fill_value=0)
-    sums = sums[sums.index > mark]
-    out = []
-    m, c = sums["m"].to_numpy(), sums["c"].to_numpy()
-    for i, wk in enumerate(sums.index):
-        out.append((wk, int(m[i]), int(c[i]), _pearson(m[:i].astype(float), c[:i].astype(float))))
+def _monday(day: np.ndarray) -> np.ndarray:
+    """Monday on or before each day number (days since 1970-01-01, a Thursday)."""
+    return day - (day + 3) % 7
+
+
+def _expanding_r(m: np.ndarray, c: np.ndarray) -> list:
+    """r of each week over the strictly earlier weeks, from exact integer sums."""
+    out = [None] * len(m)
+    n = np.arange(len(m), dtype=np.int64)
+    sx, sy = np.cumsum(m) - m, np.cumsum(c) - c
+    sxx, syy, sxy = np.cumsum(m * m) - m * m, np.cumsum(c * c) - c * c, np.cumsum(m * c) - m * c
+    cov, vx, vy = n * sxy - sx * sy, n * sxx - sx * sx, n * syy - sy * sy
+    for i in range(len(m)):
+        if n[i] >= 2 and vx[i] > 0 and vy[i] > 0:
+            r = float(cov[i]) / (np.sqrt(float(vx[i])) * np.sqrt(float(vy[i])))
+            out[i] = max(-1.0, min(1.0, r))
     return out
 
 
+def _one_run(day: np.ndarray, cum: np.ndarray, matches: np.ndarray, mark: int):
+    """Weekly rows one run writes from its window of days."""
+    new = np.concatenate([[0], np.diff(cum)])
+    week = _monday(day)
+    lo, hi = int(week[0]), int(week[-1])
+    grid = np.arange(lo, hi + 1, 7)
+    slot = (week - lo) // 7
+    m = np.bincount(slot, weights=matches, minlength=len(grid)).astype(np.int64)
+    c = np.zeros(len(grid), dtype=np.int64)
+    np.add.at(c, slot, new)
+    keep = grid > mark
+    grid, m, c = grid[keep], m[keep], c[keep]
+    return grid, m, c, _expanding_r(m, c)
+
+
 def _simulate(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.assign(date=pd.to_datetime(pdf["date"])).sort_values("date")
+    epoch = pd.Timestamp("1970-01-01")
+    pdf = pdf.sort_values("date")
+    day = ((pd.to_datetime(pdf["date"]) - epoch).dt.days).to_numpy(dtype=np.int64)
+    cum = pdf["cumulative"].to_numpy(dtype=np.int64)
+    matches = pdf["matches"].to_numpy(dtype=np.int64)
     tracker = int(pdf["tracker_id"].iloc[0])
-    mark = pd.Timestamp(pdf["start_date"].iloc[0])
-    created = pd.Timestamp(pdf["created_day"].iloc[0])
-    run = created - pd.Timedelta(days=created.weekday()) + pd.Timedelta(days=7)
-    last = pdf["date"].max()
-    end = last - pd.Timedelta(days=last.weekday()) + pd.Timedelta(days=7)
+    mark = int((pd.Timestamp(pdf["start_date"].iloc[0]) - epoch).days)
+    created = int((pd.Timestamp(pdf["created_day"].iloc[0]) - epoch).days)
+    run = int(_monday(np.array([created]))[0]) + 7
+    end = int(_monday(day[-1:])[0]) + 7
     rows = []
     while run <= end:
-        window = pdf[(pdf["date"] > mark) & (pdf["date"] < run)]
-        if len(window):
-            written = _one_run(window, mark)
-            for wk, m, c, r in written:
-                rows.append((tracker, run.date(), wk.date(), m, c, r))
-            if written:
-                mark = max(wk for wk, _, _, _ in written)
-        run += pd.Timedelta(days=7)
+        lo = int(np.searchsorted(day, mark, side="right"))
+        hi = int(np.searchsorted(day, run, side="left"))
+        if hi > lo:
+            weeks, m, c, r = _one_run(day[lo:hi], cum[lo:hi], matches[lo:hi], mark)
+            run_day = (epoch + pd.Timedelta(days=run)).date()
+            for i in range(len(weeks)):
+                rows.append((tracker, run_day, (epoch + pd.Timedelta(days=int(weeks[i]))).date(),
+                             int(m[i]), int(c[i]), r[i]))
+            if len(weeks):
+                mark = int(weeks[-1])
+            run += 7
+        else:
+            # Nothing new before this run: jump to the first run that sees a day.
+            if lo >= len(day):
+                break
+            run = max(run + 7, int(_monday(day[lo:lo + 1])[0]) + 7)
     return pd.DataFrame(rows, columns=["tracker_id", "run_date", "week", "num_no_scent_reviews",
                                        "number_of_covid_cases_weekly", "correlation_coeff"])
 

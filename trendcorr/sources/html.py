@@ -128,4 +128,11 @@ def html_select_text(df: DataFrame, html_col: str = "html",
                 out[n] = [p[k] for p in parsed]
             yield out
 
-    return df.select(*keep, html_col).mapInPandas(parse, out_schema)
+    src = df.select(*keep, html_col)
+    # Parsing is CPU work in Python: when the scan has fewer splits than the
+    # session has cores (small tables), spread the pages over all cores.  A
+    # large table already has many splits and is not shuffled.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        src = src.repartition(cores)
+    return src.mapInPandas(parse, out_schema)
