@@ -4,9 +4,10 @@ weekly table, and the full refresh that rebuilds everything.
 A mark is never stored on its own: it is the latest date already in the
 target table (per product for reviews, per area for cases), or the default
 when the table has no rows for the key.  Loading and advancing the mark are
-therefore one commit, and dropping a table resets its marks.  Marks are
-checkpointed before the table they came from is written, so the write never
-reads its own target.
+therefore one commit, and dropping a table resets its marks.  An append may
+read its own target (for marks and stored ids): the target's files are listed
+when the write is planned, so the new files are never read back.  A rewrite of
+a table it reads is checkpointed first, so it never reads its own output.
 
 Plain Parquet tables assume one writer per table.  A failure inside a commit
 is recovered by :func:`full_refresh`, which rebuilds all targets from the
@@ -89,11 +90,8 @@ def create_targets(spark: SparkSession, tables: JobTables) -> None:
 
 def stored_marks(spark: SparkSession, table: str, keys: tuple[str, ...],
                  date_col: str) -> DataFrame:
-    """Latest stored date per key, checkpointed so later writes to ``table``
-    do not re-read it."""
-    checkpoint_root(spark)
-    marks = spark.table(table).groupBy(*keys).agg(F.max(date_col).alias("_mark"))
-    return marks.checkpoint(eager=True)
+    """Latest stored date per key (one row per key, read before any new append)."""
+    return spark.table(table).groupBy(*keys).agg(F.max(date_col).alias("_mark"))
 
 
 def append_after_marks(batch: DataFrame, table: str, keys: tuple[str, ...] = ("product_id",),
@@ -123,6 +121,7 @@ def merge_cases(spark: SparkSession, reports: DataFrame, table: str) -> int:
     loads change nothing.  Returns the number of changed keys (0 means the
     table was left untouched).
     """
+    checkpoint_root(spark)
     current = spark.table(table).checkpoint(eager=True)
     incoming = case_series(reports)
     cur = current.select("area_code", "obs_date",
@@ -166,7 +165,7 @@ def quarantine_cases(spark: SparkSession, reports: DataFrame, table: str) -> int
         F.concat_ws("|", "area_code", F.coalesce("obs_date", F.lit("")),
                     F.col("loaded_at").cast("string")).alias("key"),
         "reason").distinct()
-    known = spark.table(table).select("source", "key").checkpoint(eager=True)
+    known = spark.table(table).select("source", "key")
     return catalog.append_rows(bad.join(known, ["source", "key"], "left_anti"), table)
 
 
@@ -288,6 +287,7 @@ def ingest_reviews_job(spark: SparkSession, pages: DataFrame, tables: JobTables,
     """
     from trendcorr.operators import crawl as cr
 
+    checkpoint_root(spark)
     catalog.create_table(spark, tables.page_reviews, catalog.PAGE_REVIEWS_SCHEMA)
     catalog.create_table(spark, tables.page_status, catalog.PAGE_STATUS_SCHEMA)
     marks = stored_marks(spark, tables.page_reviews, ("product_id",), "date") \
