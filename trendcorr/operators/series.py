@@ -124,3 +124,21 @@ def series_pearson(weekly: DataFrame, keys: tuple[str, ...] = ("tracker_id",),
     """r over all rows of each key, with the number of rows."""
     return weekly.groupBy(*keys).agg(F.count("*").alias("weeks"),
                                      pearson(x, y).alias("r"))
+
+
+def lagged_pearson(weekly: DataFrame, max_lag: int = 4, keys: tuple[str, ...] = ("tracker_id",),
+                   x: str = "num_no_scent_reviews",
+                   y: str = "number_of_covid_cases_weekly") -> DataFrame:
+    """r between ``x`` of a week and ``y`` of ``lag`` weeks earlier, for lag 0..max_lag.
+
+    The ``y`` side is repeated once per lag with its week moved forward, then
+    joined to the ``x`` side on (keys, week): an equi-join over one row per
+    key, week and lag, never all pairs of weeks.
+    """
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_weeks")
+    shifted = (weekly.select(*keys, "week", F.col(y).alias("_y"), lags)
+               .withColumn("week", F.date_add("week", F.col("lag_weeks") * 7)))
+    paired = weekly.select(*keys, "week", F.col(x).alias("_x")).join(shifted, [*keys, "week"])
+    return (paired.groupBy(*keys, "lag_weeks")
+            .agg(F.count("*").alias("pairs"), pearson("_x", "_y").alias("r"))
+            .withColumn("lag_weeks", F.col("lag_weeks").cast("int")))

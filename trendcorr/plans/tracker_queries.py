@@ -16,7 +16,7 @@ from trendcorr.functions.stats import round_coefficient
 from trendcorr.operators.cases import case_series
 from trendcorr.operators.reviews import valid_reviews
 from trendcorr.operators.runs import batch_restart_history
-from trendcorr.operators.series import series_pearson
+from trendcorr.operators.series import lagged_pearson, series_pearson
 from trendcorr.plans import weekly as weekly_plan
 from trendcorr.plans.sql_fragments import (CASES_CTE, REVIEWS_CTE, TRACKER_WEEKLY_CTE,
                                            pearson_sql)
@@ -59,6 +59,12 @@ def tracker_pearson(spark: SparkSession, root: str) -> DataFrame:
     return series_pearson(weekly_series(spark, root))
 
 
+def tracker_lagged_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracker and lag 0..4 weeks: r between weekly matches and the new cases
+    of ``lag`` weeks earlier, to see whether complaints trail or lead cases."""
+    return lagged_pearson(weekly_series(spark, root), 4)
+
+
 def report_series(spark: SparkSession, root: str) -> DataFrame:
     """Both weekly series by week for charting, unscaled, numbered per tracker."""
     w = Window.partitionBy("tracker_id").orderBy("week")
@@ -176,3 +182,14 @@ SELECT CAST(row_number() OVER (ORDER BY correlation_coeff DESC, tracker_id) AS I
        tracker_id, correlation_coeff
 FROM latest WHERE correlation_coeff IS NOT NULL
 ORDER BY correlation_coeff DESC, tracker_id LIMIT 10"""
+
+
+TRACKER_LAGGED_CORRELATION_SQL = f"""{_WEEKLY_BASE},
+lagged AS (
+  SELECT a.tracker_id, CAST(l.k AS INTEGER) AS lag_weeks,
+         a.num_no_scent_reviews AS x, b.number_of_covid_cases_weekly AS y
+  FROM weekly a, range(0, 5) AS l(k), weekly b
+  WHERE b.tracker_id = a.tracker_id AND b.week + CAST(7 * l.k AS INTEGER) = a.week
+)
+SELECT tracker_id, lag_weeks, count(*) AS pairs, {pearson_sql('x', 'y')} AS r
+FROM lagged GROUP BY tracker_id, lag_weeks"""
