@@ -14,6 +14,8 @@ from trendcorr.functions.dates import DEFAULT_MARK, iso_date
 from trendcorr.functions.text import DEFAULT_KEYWORDS, keyword_flag
 from trendcorr.operators import reviews as rv
 from trendcorr.operators.cases import valid_case_rows
+from trendcorr.plans import jobs
+from trendcorr.sources import catalog
 from trendcorr.plans.sql_fragments import REVIEWS_CTE, keyword_regex, valid_day
 from trendcorr.sources.tables import Inputs
 
@@ -29,7 +31,21 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_review_dates(spark: SparkSession, root: str) -> DataFrame:
-    return rv.parse_review_dates(_reviews(spark, root))
+    """Every row with its parsed day; rows with a bad day are also written to a
+    quarantine table (a fresh job database) with the text that failed."""
+    reviews = _reviews(spark, root)
+    parsed = rv.parse_review_dates(reviews)
+    tables = jobs.new_job_database(spark, "review_days")
+    catalog.create_table(spark, tables.quarantine, catalog.QUARANTINE_SCHEMA)
+    bad = (reviews.select("review_id", "loaded_at", "review_date",
+                          iso_date("review_date").alias("_day"))
+           .where(F.col("review_date").isNotNull() & F.col("_day").isNull())
+           .select(F.lit("product_reviews").alias("source"),
+                   F.concat_ws("|", F.col("review_id").cast("string"),
+                               F.col("loaded_at").cast("string")).alias("key"),
+                   F.concat(F.lit("bad_day:"), F.col("review_date")).alias("reason")))
+    catalog.append_rows(bad, tables.quarantine)
+    return parsed
 
 
 def strip_text(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +87,12 @@ def join_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_review_counts(spark: SparkSession, root: str) -> DataFrame:
-    return rv.daily_review_counts(_valid(spark, root), DEFAULT_KEYWORDS, DEFAULT_MARK)
+    """Append daily counts past each product's mark to a fresh daily count table
+    (which advances the marks) and return the table."""
+    tables = jobs.new_job_database(spark, "daily_counts")
+    jobs.append_daily_counts(_valid(spark, root), tables.daily_counts, DEFAULT_KEYWORDS,
+                             DEFAULT_MARK)
+    return spark.table(tables.daily_counts)
 
 
 def weekly_review_activity(spark: SparkSession, root: str) -> DataFrame:

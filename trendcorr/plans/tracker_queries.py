@@ -17,9 +17,11 @@ from trendcorr.operators.cases import case_series
 from trendcorr.operators.reviews import valid_reviews
 from trendcorr.operators.runs import batch_restart_history
 from trendcorr.operators.series import lagged_pearson, series_pearson
+from trendcorr.plans import jobs
 from trendcorr.plans import weekly as weekly_plan
 from trendcorr.plans.sql_fragments import (CASES_CTE, REVIEWS_CTE, TRACKER_WEEKLY_CTE,
                                            pearson_sql)
+from trendcorr.sources import catalog
 from trendcorr.sources.tables import Inputs
 
 
@@ -44,9 +46,12 @@ def weekly_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return tracker_weekly_correlation(spark, root).select(
-        "tracker_id", "week", "num_no_scent_reviews", "number_of_covid_cases_weekly",
-        "correlation_coeff")
+    """Compute the weekly correlation of every tracker, overwrite the weekly
+    table of a fresh job database with it and return that table."""
+    tables = jobs.new_job_database(spark, "weekly")
+    catalog.create_table(spark, tables.weekly, catalog.WEEKLY_SCHEMA)
+    catalog.overwrite_table(tracker_weekly_correlation(spark, root), tables.weekly)
+    return spark.table(tables.weekly)
 
 
 def expanding_corr(spark: SparkSession, root: str) -> DataFrame:
