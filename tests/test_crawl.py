@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import folder, normalized_rows, spark_rows
+from support import folder, normalized_rows, spark_rows
 from trendcorr.functions.dates import MONTHS
 from trendcorr.functions.text import EMOJI_RANGES, PLACEHOLDER, WHITESPACE
 from trendcorr.plans import crawl_queries as crq

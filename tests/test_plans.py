@@ -6,12 +6,13 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from conftest import folder
+from support import folder
+from trendcorr.operators import reviews as rv
 from trendcorr.operators.reviews import after_mark
 from trendcorr.plans import jobs
-from trendcorr.plans import review_queries as rq
 from trendcorr.plans import tracker_queries as tq
 from trendcorr.sources import catalog
+from trendcorr.sources.tables import Inputs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -26,13 +27,14 @@ def plan_text(df) -> str:
 
 def test_weekly_correlation_and_daily_counts_run_in_the_jvm(spark):
     root = folder("sf0.001")
-    for df in (tq.weekly_correlation(spark, root), rq.daily_review_counts(spark, root)):
+    valid = rv.valid_reviews(Inputs(spark, root).product_reviews)
+    for df in (tq.tracker_weekly_correlation(spark, root), rv.daily_review_counts(valid)):
         text = plan_text(df)
         assert not any(node in text for node in PYTHON_NODES), text
 
 
 def test_scans_read_only_needed_columns(spark):
-    text = plan_text(tq.weekly_correlation(spark, folder("sf0.001")))
+    text = plan_text(tq.tracker_weekly_correlation(spark, folder("sf0.001")))
     assert "ReadSchema: struct<review_id:bigint,product_id:bigint,review_date:string," \
            "review:string,loaded_at:timestamp>" in text
     assert "stars" not in text

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import folder
+from support import folder
 from trendcorr.plans import tracker_queries as tq
 from trendcorr.plans.crawl_queries import REVIEW_PAGE_TEMPLATE
 from trendcorr.sources.tables import Inputs
