@@ -181,3 +181,18 @@ def test_ingest_reviews(spark, crawled):
     expected = _walk_products(pages, views, lambda t: _EMOJI_RE.sub("", t))
     _cmp(crq.ingest_reviews(spark, root), expected,
          ["crawl_id", "product_id", "position", "date", "review"])
+
+
+def test_weekly_job_from_raw_composes_the_ingested_tables(spark, crawled):
+    from trendcorr.operators.feeds import feed_case_series
+    from trendcorr.plans.weekly import weekly_correlation
+    from trendcorr.sources.tables import Inputs
+    root, pages = crawled
+    src = Inputs(spark, root)
+    rows = crq.ingest_reviews(spark, root).select("product_id", "date", "review")
+    expected = weekly_correlation(src.trackers, rows, feed_case_series(src.case_feeds))
+    got = crq.weekly_job_from_raw(spark, root)
+    cols = ["tracker_id", "week", "num_no_scent_reviews", "number_of_covid_cases_weekly",
+            "correlation_coeff"]
+    assert spark_rows(got.select(cols)) == spark_rows(expected.select(cols))
+    assert got.count() > 0
