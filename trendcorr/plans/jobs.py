@@ -23,10 +23,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendcorr.functions.dates import DEFAULT_MARK, utc_date
+from trendcorr.functions.dates import DEFAULT_MARK, iso_date, utc_date
+from trendcorr.functions.text import DEFAULT_KEYWORDS, remove_emoji
+from trendcorr.operators import crawl as cr
 from trendcorr.operators.cases import case_quarantine, case_series
-from trendcorr.functions.text import remove_emoji
-from trendcorr.operators.reviews import clean_reviews
+from trendcorr.operators.feeds import feed_case_series, feed_quarantine
+from trendcorr.operators.reviews import clean_reviews, daily_review_counts, first_loads
 from trendcorr.plans.weekly import weekly_correlation
 from trendcorr.session import checkpoint_root, new_work_dir
 from trendcorr.sources import catalog
@@ -221,7 +223,6 @@ def ingest_cases_job(spark: SparkSession, feeds: DataFrame, tables: JobTables,
     Unusable responses go to the quarantine table with their reason; a rerun
     on the same responses appends nothing.
     """
-    from trendcorr.operators.feeds import feed_case_series, feed_quarantine
 
     create_targets(spark, tables)
     bad = feed_quarantine(feeds).select(
@@ -236,7 +237,6 @@ def ingest_cases_job(spark: SparkSession, feeds: DataFrame, tables: JobTables,
 def append_daily_counts(valid_reviews: DataFrame, table: str, keywords: str,
                         default: str = DEFAULT_MARK) -> int:
     """Append per-product daily counts for days after each product's stored mark."""
-    from trendcorr.operators.reviews import daily_review_counts
 
     catalog.create_table(valid_reviews.sparkSession, table, catalog.DAILY_COUNTS_SCHEMA)
     marks = stored_marks(valid_reviews.sparkSession, table, ("product_id",), "date")
@@ -261,9 +261,6 @@ def incremental_append(spark: SparkSession, product_reviews: DataFrame, table: s
     Within a batch each review's earliest row is used; ids already stored are
     skipped, so a review is appended at most once over all batches.
     """
-    from trendcorr.functions.dates import iso_date
-    from trendcorr.operators.reviews import first_loads
-
     catalog.create_table(spark, table, catalog.REVIEWS_SCHEMA)
     total = 0
     month = F.trunc(utc_date("loaded_at"), "month")
@@ -285,7 +282,6 @@ def ingest_reviews_job(spark: SparkSession, pages: DataFrame, tables: JobTables,
     the product's mark) and rewrite the per-page status table.  ``max_pages``
     bounds the pages read per crawl.  Returns the rows appended.
     """
-    from trendcorr.operators import crawl as cr
 
     checkpoint_root(spark)
     catalog.create_table(spark, tables.page_reviews, catalog.PAGE_REVIEWS_SCHEMA)
@@ -319,7 +315,6 @@ def weekly_job_from_raw(spark: SparkSession, trackers: DataFrame, pages: DataFra
 
     A line paired in two crawls counts in each.  Returns the weekly table.
     """
-    from trendcorr.functions.text import DEFAULT_KEYWORDS
 
     ingest_cases_job(spark, feeds, tables, default)
     ingest_reviews_job(spark, pages, tables, default)
