@@ -60,6 +60,18 @@ def revised_case_reports(spark: SparkSession, root: str) -> DataFrame:
     return cs.revised_case_reports(_reports(spark, root))
 
 
+def area_weekly_incidence(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly new cases per 100,000 inhabitants of each area (NULL without a
+    population), so trackers over areas of different size compare."""
+    areas = Inputs(spark, root).areas.select("area_code", "population")
+    weekly = cs.weekly_new_cases(_series(spark, root))
+    per = F.when(F.col("population") > 0,
+                 F.col("new_cases") * F.lit(100000.0) / F.col("population"))
+    return (weekly.join(areas, "area_code", "left")
+            .select("area_code", "week", "new_cases", "population",
+                    per.cast("double").alias("per_100k")))
+
+
 def upsert_case_series(spark: SparkSession, root: str) -> DataFrame:
     """Merge all landed case reports, in yearly load batches, into an empty daily table."""
     tables = jobs.new_job_database(spark, "upsert_cases")
@@ -157,3 +169,8 @@ WHERE area_code NOT IN (SELECT area_code FROM areas WHERE area_code IS NOT NULL)
 
 
 UPSERT_CASE_SERIES_SQL = f"{_CS} SELECT area_code, obs_date, number_of_cases, loaded_at FROM cases"
+
+AREA_WEEKLY_INCIDENCE_SQL = f"""{_WEEKLY}
+SELECT w.area_code, w.week, w.new_cases, a.population,
+       CASE WHEN a.population > 0 THEN w.new_cases * 100000.0 / a.population END AS per_100k
+FROM weekly w LEFT JOIN areas a USING (area_code)"""
