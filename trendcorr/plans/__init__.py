@@ -1,0 +1 @@
+"""Composed jobs and the named queries that run them over a folder of tables."""

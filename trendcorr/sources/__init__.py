@@ -1,0 +1 @@
+"""Input tables, catalog tables, JDBC, web pages and HTML extraction."""
