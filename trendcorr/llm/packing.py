@@ -15,58 +15,78 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendcorr.llm.common import documents, ranked
+from trendcorr.llm.common import documents, ranked, stored
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
+TEXTS_AT_ONCE = 200
+CLOSING = ".,!?;:|&%*$#"
 PIECES = "doc_id long, no_id boolean, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds(dict):
-    """Token ids, as little-endian unsigned 32-bit numbers, of single words."""
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``.  The tokenizer drops white space and never looks across it."""
-        words = text.encode().split()
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-            new = [w for w in set(words) if w not in self]
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            return b"".join(map(self.__getitem__, words))
+    """Token ids, as little-endian unsigned 32-bit numbers, of single words.
 
+    For tokenizers that drop white space, ignore case and split words between a letter and
+    punctuation: new words that differ only in these cost no more than a look-up.
+    """
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
+    def __init__(self, tokenizer):
+        self.tokenizer, self.stems = tokenizer, {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        words = [t.encode().split() for t in texts]
+        if len(self) > CACHED_WORDS or len(self.stems) > CACHED_WORDS:
+            self.clear()
+            self.stems.clear()
+        parts = {w: self.parts(w) for w in set().union(*words) if w not in self}
+        new = list({p for both in parts.values() for p in both if p not in self.stems})
+        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
+        self.stems.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
+        self.update((w, b"".join(map(self.stems.__getitem__, both))) for w, both in parts.items())
+        return [b"".join(map(self.__getitem__, w)) for w in words]
+
+    @staticmethod
+    def parts(word: bytes) -> tuple[str, ...]:
+        """``word`` in small letters, cut before closing punctuation; special tokens stay as they are."""
+        if b"<" in word:
+            return (word.decode(),)
+        text = word.lower().decode()
+        end = text.rstrip(CLOSING)
+        return (end, text[len(end):]) if end != text and end[-1:].isalpha() else (text,)
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize ``docs(doc_id, text)``, add ``end_id`` and cut what is longer than ``capacity``.
 
-    ``vocabulary`` is the content of a tokenizer file that drops white space.
+    The file is read on the driver; executors get the tokenizer once each.
     """
+    from tokenizers import Tokenizer
+
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
+
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(vocabulary), np.array([end_id], "<u4").tobytes()
+        words, end = WordIds(tokenizer.value), np.array([end_id], "<u4").tobytes()
         for frame in frames:
             rows = []
-            for doc_id, no_id, text in frame.itertuples(index=False):
-                ids = words.encode(text or "") + end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, no_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
+            for first in range(0, len(frame), TEXTS_AT_ONCE):
+                several = frame.iloc[first:first + TEXTS_AT_ONCE]
+                encoded = words.encode([t or "" for t in several["text"]])
+                for doc_id, no_id, ids in zip(several["doc"], several["no_id"], encoded):
+                    ids += end
+                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at:at + 4 * capacity]
+                        rows.append((doc_id, no_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
 
-    return docs.select(F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull(), "text").mapInPandas(cut, PIECES)
+    return docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc"), F.col("doc_id").isNull().alias("no_id"), "text") \
+        .mapInPandas(cut, PIECES)
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -118,7 +138,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int
     and takes one token; repeated rows are placed as often as they occur; an
     empty table gives no rows.
     """
-    pieces = token_pieces(docs, Path(tokenizer_file).read_text(), capacity, end_id)
+    # Stored first: range-sorting samples its input, which would tokenize everything twice.
+    pieces = stored(token_pieces(docs, tokenizer_file, capacity, end_id), "tokens")
     pieces = ranked(pieces.withColumn("short", -F.col("length")),
                     ["short", "no_id", "doc_id", "piece", "ids_crc32"], "pieces")
     counts = {int(n): int(c) for n, c in pieces.groupBy("length").count().collect()}
