@@ -1,38 +1,20 @@
 """Parsing of case-history API responses (JSON bodies) with explicit schemas.
 
 A response body looks like ``{"All": {"country": ..., "dates": {"2020-01-06":
-10, ...}}}``.  Parsing goes in three small steps so that each way a body can
-be unusable gets its own reason, and none of them stops a job:
-
-1. the whole body as ``STRUCT<All: STRING>`` with a corrupt-record column,
-   which tells complete JSON from truncated text;
-2. ``All`` as ``STRUCT<dates: STRING>``;
-3. ``dates`` as ``MAP<STRING, STRING>``, whose values are then cast to BIGINT
-   only when they are JSON integers.
+10, ...}}}``.  Bodies are parsed strictly, as JSON variants: text behind the
+object, a string in place of an object or a repeated key never passes, each way
+a body can be unusable gets its own reason, and none of them stops a job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_BODY_SCHEMA = T.StructType([
-    T.StructField("All", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
-_ALL_SCHEMA = T.StructType([T.StructField("dates", T.StringType())])
-_DATES_SCHEMA = T.MapType(T.StringType(), T.StringType())
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 # Reasons a response cannot be used, in the order they are checked.
 REASONS = ("http_status", "null_body", "bad_json", "no_all", "no_dates")
 
 
-def _is_object(raw: Column) -> Column:
-    return F.ltrim(raw).startswith("{")
-
-
 def parse_case_payload(body: Column, http_status: Column | None = None) -> Column:
     """Struct ``(reason STRING, dates MAP<STRING,BIGINT>)`` for one response.
 
@@ -40,21 +22,25 @@ def parse_case_payload(body: Column, http_status: Column | None = None) -> Colum
     :data:`REASONS` that applies.  ``dates`` holds every entry of
     ``All.dates`` with its key as sent; null and non-integer values give NULL.
     """
-    parsed = F.from_json(body, _BODY_SCHEMA, _PARSE_OPTIONS)
-    all_raw = parsed.getField("All")
-    dates_raw = F.from_json(all_raw, _ALL_SCHEMA).getField("dates")
-    raw_map = F.from_json(dates_raw, _DATES_SCHEMA)
+    # Inside brackets a complete body is the only element; anything behind it shows.
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+
+    def member(path: str, kind: str) -> Column:
+        return F.try_variant_get(parsed, path, kind)
+
+    all_members = member("$[0].All", "map<string,variant>")
+    dates = member("$[0].All.dates", "map<string,variant>")
     as_long = F.transform_values(
-        raw_map,
-        lambda _, v: F.when(v.rlike("^-?[0-9]+$"), v.try_cast("bigint")))
-    bad_json = parsed.isNull() | parsed.getField("_corrupt").isNotNull()
+        dates,
+        lambda _, v: F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint")))
+    bad_json = member("$[0]", "variant").isNull() | member("$[1]", "variant").isNotNull()
     reason = (
         F.when(http_status.isNull() | (http_status != 200), F.lit("http_status"))
         if http_status is not None else F.lit(None).cast("string"))
     reason = (F.when(reason.isNotNull(), reason)
               .when(body.isNull(), F.lit("null_body"))
               .when(bad_json, F.lit("bad_json"))
-              .when(all_raw.isNull() | ~_is_object(all_raw), F.lit("no_all"))
-              .when(dates_raw.isNull() | ~_is_object(dates_raw), F.lit("no_dates")))
+              .when(all_members.isNull(), F.lit("no_all"))
+              .when(dates.isNull(), F.lit("no_dates")))
     return F.struct(reason.alias("reason"),
                     F.when(reason.isNull(), as_long).alias("dates"))

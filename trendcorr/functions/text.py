@@ -55,15 +55,24 @@ def remove_emoji(c: Column | str, ranges=EMOJI_RANGES) -> Column:
     return F.regexp_replace(_as_col(c), emoji_class(ranges) + "+", "")
 
 
+# What each kind of i matches under simple case folding.
+_KINDS_OF_I = {"i": "[iI]", "\u0130": "\u0130", "\u0131": "\u0131"}
+
+
 def keyword_pattern(keywords: str) -> str:
     """Regex for "contains any '|'-separated keyword", case-folded.
 
     Keywords are literal substrings (quoted with ``\\Q...\\E``).  ``(?iu)``
     makes Java compare characters under Unicode case folding, so 'ſ'
-    (U+017F) matches 's'.
+    (U+017F) matches 's'.  It would also take 'İ' and 'ı' for an 'i', which
+    simple folding does not, so the kinds of i are spelled out.
     """
     parts = [k.replace("\\E", "\\E\\\\E\\Q") for k in keywords.split("|")]
-    return "(?iu)" + "|".join(f"\\Q{p}\\E" for p in parts)
+    pattern = "(?iu)" + "|".join(f"\\Q{p}\\E" for p in parts).replace("I", "i")
+    head, body = pattern[:5], pattern[5:]
+    for letter, kinds in _KINDS_OF_I.items():
+        body = body.replace(letter, f"\\E(?-i:{kinds})\\Q")
+    return head + body
 
 
 def keyword_pattern_col(keywords: Column | str) -> Column:
@@ -71,6 +80,9 @@ def keyword_pattern_col(keywords: Column | str) -> Column:
     k = _as_col(keywords)
     quoted = F.replace(F.replace(k, F.lit("\\E"), F.lit("\\E\\\\E\\Q")),
                        F.lit("|"), F.lit("\\E|\\Q"))
+    quoted = F.replace(quoted, F.lit("I"), F.lit("i"))
+    for letter, kinds in _KINDS_OF_I.items():
+        quoted = F.replace(quoted, F.lit(letter), F.lit(f"\\E(?-i:{kinds})\\Q"))
     return F.concat(F.lit("(?iu)\\Q"), quoted, F.lit("\\E"))
 
 

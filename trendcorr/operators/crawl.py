@@ -145,12 +145,10 @@ def crawl_summary(parts: DataFrame) -> DataFrame:
 
 def _walk_crawls(pdf: pd.DataFrame) -> pd.DataFrame:
     """Sequential walk over one product's crawls (one compact row per page)."""
-    epoch = pd.Timestamp("1970-01-01")
     none = np.iinfo(np.int64).min
 
     def days(col: str) -> np.ndarray:
-        d = (pd.to_datetime(pdf[col]) - epoch).dt.days
-        return d.fillna(none).to_numpy(dtype=np.int64)
+        return np.array([none if pd.isna(d) else int(d) for d in pdf[col]], np.int64)
 
     order = np.lexsort((pdf["page_no"].to_numpy(), pdf["crawl_id"].to_numpy(),
                         pdf["crawl_start"].to_numpy()))
@@ -165,7 +163,7 @@ def _walk_crawls(pdf: pd.DataFrame) -> pd.DataFrame:
         stops = np.flatnonzero((last[a:b] != none) & (last[a:b] <= mark))
         k = a + (int(stops[0]) if len(stops) else b - a - 1)
         out_crawl.append(int(crawl[a]))
-        out_mark.append((epoch + pd.Timedelta(days=mark)).date())
+        out_mark.append(mark)
         out_stop.append(int(page_no[k]))
         best = int(top[a:k + 1].max())
         if best != none:
@@ -198,8 +196,12 @@ def crawl_marks(parts: DataFrame, pairs: DataFrame,
         compact = compact.withColumn("initial_mark", F.lit(None).cast("date"))
     compact = compact.withColumn("initial_mark", F.coalesce("initial_mark",
                                                             F.lit(default).cast("date")))
-    return compact.groupBy("product_id").applyInPandas(
-        _walk_crawls, "crawl_id long, mark date, stop_page int")
+    # Python gets day numbers, as its timestamps end in the year 2262.
+    for col in ("last", "top", "initial_mark"):
+        compact = compact.withColumn(col, F.unix_date(col))
+    return (compact.groupBy("product_id")
+            .applyInPandas(_walk_crawls, "crawl_id long, mark int, stop_page int")
+            .withColumn("mark", F.date_from_unix_date("mark")))
 
 
 def crawl_reviews_after_mark(parts: DataFrame, initial_marks: DataFrame | None = None,

@@ -20,6 +20,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,7 +181,7 @@ def weekly_refresh_job(spark: SparkSession, trackers: DataFrame, product_reviews
     2. append cleaned reviews dated after each product's mark;
     3. merge case rows into the daily case table;
     4. rewrite the weekly correlation table from the stored reviews, the
-       daily cases and the trackers, when either changed (or it is empty).
+       daily cases and the trackers.
 
     The weekly table is rewritten from each tracker's start date, so an
     unfinished last week heals on the next run.  Returns the weekly table.
@@ -191,15 +192,15 @@ def weekly_refresh_job(spark: SparkSession, trackers: DataFrame, product_reviews
                                          id_col="review_id")
         changed_cases = merge_cases(spark, case_reports, tables.daily_cases)
         quarantine_cases(spark, case_reports, tables.quarantine)
-        weekly_empty = spark.table(tables.weekly).isEmpty()
-        if new_reviews or changed_cases or weekly_empty:
-            weekly = weekly_correlation(trackers, spark.table(tables.reviews),
-                                        spark.table(tables.daily_cases))
-            written = catalog.overwrite_table(weekly, tables.weekly)
-            log.info("weekly run: %d reviews, %d case days, %d weekly rows",
-                     new_reviews, changed_cases, written)
-        else:
-            log.info("weekly run: no new input, tables unchanged")
+        # Always rewritten: trackers may have changed, or an earlier run may
+        # have stopped between the loads and this step.
+        weekly = weekly_correlation(trackers, spark.table(tables.reviews),
+                                    spark.table(tables.daily_cases))
+        written = catalog.overwrite_table(weekly, tables.weekly)
+        log.info("weekly run: %d reviews, %d case days, %d weekly rows",
+                 new_reviews, changed_cases, written)
+    except AnalysisException:
+        raise  # the input lacks a table or column; a rebuild would fail as well
     except Exception:
         if not recover:
             raise

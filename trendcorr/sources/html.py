@@ -20,6 +20,7 @@ Selection rules, for each ``(tag, class)`` selector:
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
@@ -87,6 +88,16 @@ class _SelectText(HTMLParser):
                     self._open = [b for b in self._open if id(b) not in gone]
                 return
 
+    def finish(self):
+        """End of the page: an unclosed script keeps its text, a tag cut off midway is no text."""
+        rest = self.rawdata
+        if self.cdata_elem is not None:
+            self.handle_data(rest)
+            self.rawdata = ""
+        elif re.match("<[A-Za-z/!?]", rest):
+            self.rawdata = ""
+        self.close()
+
     def handle_data(self, data):
         for buf in self._open:
             buf.append(data)
@@ -98,7 +109,7 @@ def select_text(html: str | None, selectors: Sequence[tuple[str, str]]) -> list[
         return [[] for _ in selectors]
     parser = _SelectText(selectors)
     parser.feed(html)
-    parser.close()
+    parser.finish()
     return [["".join(parts) for parts in found] for found in parser.results]
 
 
@@ -128,11 +139,4 @@ def html_select_text(df: DataFrame, html_col: str = "html",
                 out[n] = [p[k] for p in parsed]
             yield out
 
-    src = df.select(*keep, html_col)
-    # Parsing is CPU work in Python: when the scan has fewer splits than the
-    # session has cores (small tables), spread the pages over all cores.  A
-    # large table already has many splits and is not shuffled.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        src = src.repartition(cores)
-    return src.mapInPandas(parse, out_schema)
+    return df.select(*keep, html_col).mapInPandas(parse, out_schema)
