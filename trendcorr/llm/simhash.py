@@ -46,14 +46,14 @@ def near_pairs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, budget:
     """
     a0, a1, b0, b1 = starts, ends, starts, ends
     spent, found = np.zeros(len(starts), np.int64), []
-    for bit in range(63, -1, -1):
+    for bit in range(63, -2, -1):
         lone = (a1 - a0 == 1) & (b1 - b0 == 1)
         if lone.any():
             a, b = a0[lone], b0[lone]
             near = (a != b) & (np.bitwise_count(values[a] ^ values[b]) <= budget)
             found.append(np.stack([a[near], b[near]], 1))
             a0, a1, b0, b1, spent = (x[~lone] for x in (a0, a1, b0, b1, spent))
-        if not len(a0):
+        if not len(a0) or bit < 0:
             break
         zeros = np.concatenate([[0], np.cumsum((values >> np.uint64(bit)) & np.uint64(1) == 0)])
         am, bm, own = a0 + zeros[a1] - zeros[a0], b0 + zeros[b1] - zeros[b0], a0 == b0
