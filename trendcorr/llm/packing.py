@@ -29,28 +29,28 @@ CLOSING = ".,!?;:|&%*$#"
 PIECES = "doc_id long, no_id boolean, piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids, as little-endian unsigned 32-bit numbers, of single words.
 
     For tokenizers that drop white space, ignore case and split words between a letter and
     punctuation: new words that differ only in these cost no more than a look-up.
     """
 
-    def __init__(self, tokenizer):
-        self.tokenizer, self.stems = tokenizer, {}
+    def __init__(self, tokenizer, words: dict[bytes, bytes], stems: dict[str, bytes]):
+        self.tokenizer, self.words, self.stems = tokenizer, words, stems
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         words = [t.encode().split() for t in texts]
-        if len(self) > CACHED_WORDS or len(self.stems) > CACHED_WORDS:
-            self.clear()
+        if len(self.words) > CACHED_WORDS or len(self.stems) > CACHED_WORDS:
+            self.words.clear()
             self.stems.clear()
-        parts = {w: self.parts(w) for w in set().union(*words) if w not in self}
+        parts = {w: self.parts(w) for w in set().union(*words) if w not in self.words}
         new = list({p for both in parts.values() for p in both if p not in self.stems})
         found = self.tokenizer.encode_batch(new, add_special_tokens=False)
         self.stems.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
-        self.update((w, b"".join(map(self.stems.__getitem__, both))) for w, both in parts.items())
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        self.words.update((w, b"".join(map(self.stems.__getitem__, both))) for w, both in parts.items())
+        return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
     @staticmethod
     def parts(word: bytes) -> tuple[str, ...]:
@@ -65,14 +65,15 @@ class WordIds(dict):
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize ``docs(doc_id, text)``, add ``end_id`` and cut what is longer than ``capacity``.
 
-    The file is read on the driver; executors get the tokenizer once each.
+    The file is read on the driver.  Each Python worker gets the tokenizer once, with empty
+    tables of known words that its later tasks go on using.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
+    tokenizer = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}, {}))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(tokenizer.value), np.array([end_id], "<u4").tobytes()
+        words, end = WordIds(*tokenizer.value), np.array([end_id], "<u4").tobytes()
         for frame in frames:
             rows = []
             for first in range(0, len(frame), TEXTS_AT_ONCE):
