@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 import datetime as dt
 import time
+from contextlib import redirect_stdout
 from decimal import Decimal
 
 import duckdb
@@ -105,3 +107,11 @@ def assert_same(spark_df, con, sql):
         only_d = sorted(set(drows) - set(srows))[:5]
         raise AssertionError(f"{len(srows)} vs {len(drows)} rows; only spark: {only_s}; "
                              f"only duckdb: {only_d}")
+
+
+def plan_text(df) -> str:
+    """What ``explain`` prints."""
+    out = io.StringIO()
+    with redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()

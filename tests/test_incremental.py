@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from support import folder, plan_text
 from trendcorr.plans import jobs
 from trendcorr.plans.weekly import weekly_correlation
 from trendcorr.operators.cases import case_series
 from trendcorr.operators.reviews import valid_reviews
 from trendcorr.sources import catalog
+from trendcorr.sources.tables import Inputs
 
 D = dt.date
 CASES = [("2020-01-01", 0), ("2020-01-03", 5), ("2020-01-06", 10), ("2020-01-12", 30),
@@ -87,3 +90,43 @@ def test_append_after_marks_empty_batch_is_noop(spark):
     empty = spark.createDataFrame([], "review_id long, product_id long, date date, review string")
     assert jobs.append_after_marks(empty, tables.reviews, id_col="review_id") == 0
     assert spark.table(tables.reviews).count() == 0
+
+
+def test_failed_rebuild_leaves_the_stored_tables(spark, monkeypatch):
+    trackers, reviews, reports = _inputs(spark)
+    tables = jobs.new_job_database(spark, "rebuild")
+    before = _rows(jobs.weekly_refresh_job(spark, trackers, reviews, reports, tables))
+    stored = [_rows(spark.table(t)) for t in tables.targets()]
+
+    def fail(*args):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "weekly_correlation", fail)
+        with pytest.raises(RuntimeError):
+            jobs.weekly_refresh_job(spark, trackers, reviews, reports, tables)
+    assert [_rows(spark.table(t)) for t in tables.targets()] == stored
+    assert _rows(jobs.full_refresh(spark, trackers, reviews, reports, tables)) == before
+    names = {t.name for t in spark.catalog.listTables(tables.database)}
+    assert not any(n.startswith("rebuild") for n in names)
+
+
+def test_only_the_earliest_row_of_a_review_is_appended(spark):
+    # Review 1 has no valid day at first and a valid one a month later; made up for the test.
+    reviews = spark.createDataFrame(
+        [(1, 1, "soon", "a", 1, dt.datetime(2020, 3, 1)), (1, 1, "2020-03-02", "a", 1, dt.datetime(2020, 4, 1)),
+         (2, 1, "2020-03-01", "b", 1, dt.datetime(2020, 3, 31, 23, 59)),
+         (2, 1, "2020-04-01", "b", 1, dt.datetime(2020, 4, 2)),
+         (3, 1, "2020-03-05", "c", 1, dt.datetime(2020, 4, 1))],
+        "review_id long, product_id long, review_date string, review string, stars int, "
+        "loaded_at timestamp")
+    tables = jobs.new_job_database(spark, "earliest")
+    assert jobs.incremental_append(spark, reviews, tables.reviews) == 2
+    assert _rows(spark.table(tables.reviews)) == [(2, 1, D(2020, 3, 1), "b"), (3, 1, D(2020, 3, 5), "c")]
+
+
+def test_batch_filters_reach_the_scan(spark):
+    reports = Inputs(spark, folder("sf0.001")).case_reports
+    start, end = jobs.load_periods(reports, "year")[0]
+    text = plan_text(reports.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)))
+    assert "GreaterThanOrEqual(loaded_at" in text and "LessThan(loaded_at" in text, text

@@ -6,9 +6,11 @@ its earliest load, kept when ``review_date`` is a valid ISO day.  Equal texts
 under different ids are different reviews.
 
 Scale notes: the review table is the big one and one product holds a large
-share of it.  Everything here is a per-row expression or an aggregation with
-map-side partial aggregation; the only keyed windows run on pre-aggregated,
-time-bucketed rows (see :func:`prior_max`), never on all reviews of a product.
+share of it.  Counts need no text, so :func:`valid_review_flags` turns texts
+into flags before any shuffle.  Everything here is a per-row expression or an
+aggregation with map-side partial aggregation; the only keyed windows run on
+pre-aggregated, time-bucketed rows (see :func:`prior_max`), never on all
+reviews of a product.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from trendcorr.functions.dates import DEFAULT_MARK, iso_date, week_start
 from trendcorr.functions.text import (DEFAULT_KEYWORDS, is_blank_or_placeholder,
                                       keyword_flag, remove_emoji, strip_text)
-from trendcorr.operators.series import fill_weeks
+from trendcorr.operators.series import fill_weeks, keyword_matches
 
 
 def first_loads(reviews: DataFrame) -> DataFrame:
@@ -45,6 +47,45 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
             .select("review_id", "product_id", "date", "review", "loaded_at"))
 
 
+def text_flags(rows: DataFrame, keywords: str = DEFAULT_KEYWORDS) -> DataFrame:
+    """Replace ``review`` by ``has_text`` and ``matches`` (it contains a keyword)."""
+    return (rows.withColumn("has_text", F.col("review").isNotNull())
+            .withColumn("matches", F.coalesce(keyword_flag("review", keywords), F.lit(False)))
+            .drop("review"))
+
+
+def _load_order() -> Column:
+    """Load time as a number; a NULL time comes first."""
+    return F.coalesce(F.unix_micros("loaded_at"), F.lit(-(1 << 63)))
+
+
+def valid_review_flags(reviews: DataFrame, keywords: str = DEFAULT_KEYWORDS) -> DataFrame:
+    """The reviews of :func:`valid_reviews` with :func:`text_flags` in place of their text.
+
+    Only columns of fixed width reach the shuffle on ``review_id``, so Spark
+    plans a hash aggregation without sorts.
+    """
+    rows = text_flags(reviews.select("review_id", "product_id", "review", "loaded_at",
+                                     iso_date("review_date").alias("date")), keywords)
+    columns = ("product_id", "date", "has_text", "matches", "loaded_at")
+    return (rows.groupBy("review_id").agg(*[F.min_by(c, _load_order()).alias(c) for c in columns])
+            .where(F.col("date").isNotNull()))
+
+
+def first_load_matches(trackers: DataFrame, loads: DataFrame, flags: DataFrame) -> DataFrame:
+    """:func:`keyword_matches` for reviews that may be loaded more than once.
+
+    ``loads`` holds all loads and ``flags`` the first load of each valid
+    review.  Texts are matched where they are read; only ids and times are
+    shuffled to find out whether the matching load is the first one.
+    """
+    found = keyword_matches(trackers, loads.select("review_id", "product_id", "review", "loaded_at"))
+    found = found.groupBy("review_id", "product_id", "keywords").agg(
+        F.min(_load_order()).alias("first_match"))
+    return (flags.select("review_id", "product_id", "date", _load_order().alias("first_match"))
+            .join(found, ["review_id", "product_id", "first_match"]))
+
+
 def after_mark(df: DataFrame, mark: str | Column = DEFAULT_MARK,
                date_col: str = "date") -> DataFrame:
     """Rows strictly after ``mark`` (a literal day or a per-row column)."""
@@ -95,31 +136,27 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
                         remove_emoji(strip_text("review")).alias("review"))
 
 
-def daily_review_counts(valid: DataFrame, keywords: str = DEFAULT_KEYWORDS,
-                        mark: str | Column | None = DEFAULT_MARK,
+def daily_review_counts(flags: DataFrame, mark: str | Column | None = DEFAULT_MARK,
                         keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
-    """Reviews and keyword matches per key and day, in one aggregation.
+    """Reviews and keyword matches per key and day, in one aggregation over :func:`text_flags`.
 
     ``num_negative_reviews`` counts non-null texts (blank ones included);
     ``num_no_scent_reviews`` counts texts with a keyword, each once.
     """
-    df = after_mark(valid, mark) if mark is not None else valid
-    flag = keyword_flag("review", keywords)
+    df = after_mark(flags, mark) if mark is not None else flags
     return (df.groupBy(*keys, "date")
-            .agg(F.count("review").alias("num_negative_reviews"),
-                 F.count_if(flag).alias("num_no_scent_reviews")))
+            .agg(F.count_if("has_text").alias("num_negative_reviews"),
+                 F.count_if("matches").alias("num_no_scent_reviews")))
 
 
-def daily_count(valid: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
+def daily_count(flags: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Reviews with non-null text per key and day (days with only NULL texts give 0)."""
-    return valid.groupBy(*keys, "date").agg(F.count("review").alias("n"))
+    return flags.groupBy(*keys, "date").agg(F.count_if("has_text").alias("n"))
 
 
-def daily_match_count(valid: DataFrame, keywords: str = DEFAULT_KEYWORDS,
-                      keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
+def daily_match_count(flags: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Matching reviews per key and day; days without a match have no row."""
-    return (filter_flagged(valid, keywords)
-            .groupBy(*keys, "date").agg(F.count("*").alias("matches")))
+    return flags.where("matches").groupBy(*keys, "date").agg(F.count("*").alias("matches"))
 
 
 def join_daily_counts(totals: DataFrame, matches: DataFrame,
@@ -129,18 +166,16 @@ def join_daily_counts(totals: DataFrame, matches: DataFrame,
             .withColumn("matches", F.coalesce("matches", F.lit(0).cast("bigint"))))
 
 
-def weekly_review_activity(valid: DataFrame, keywords: str = DEFAULT_KEYWORDS,
-                           mark: str | None = DEFAULT_MARK,
+def weekly_review_activity(flags: DataFrame, mark: str | None = DEFAULT_MARK,
                            keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Reviews and matches per key and Monday week, empty weeks as zeros.
 
     The week range of a key runs from its first to its last review week.
     """
-    df = after_mark(valid, mark) if mark is not None else valid
+    df = after_mark(flags, mark) if mark is not None else flags
     weekly = (df.withColumn("week", week_start("date"))
               .groupBy(*keys, "week")
-              .agg(F.count("review").alias("reviews"),
-                   F.count_if(keyword_flag("review", keywords)).alias("matches")))
+              .agg(F.count_if("has_text").alias("reviews"), F.count_if("matches").alias("matches")))
     return fill_weeks(weekly, keys, measures=("reviews", "matches"))
 
 
@@ -168,27 +203,30 @@ def prior_max(df: DataFrame, keys: tuple[str, ...], order_col: str, value_col: s
 
     A window over all rows of a key would put a hot key into one task.  The
     scan is split in two levels instead: rows are grouped into time buckets
-    (an hour by default); a window over the per-bucket maxima of each key
-    (at most one row per bucket, bounded by the time span, not the data
-    volume) gives the max of all earlier buckets; a window inside each
-    (key, bucket) adds the strictly earlier rows of the same bucket.
+    (an hour by default), and each bucket keeps the earliest time of every
+    value in it.  A window over the buckets of a key gives the max of all
+    earlier buckets.  Inside its own bucket a row looks up the values that
+    came earlier and exceed that max.  Windows and lists are bounded by the
+    time span and the number of different values (days), not by the rows.
     """
     t = F.unix_micros(F.col(order_col))
     with_bucket = df.withColumn("_t", t).withColumn(
         "_bucket", F.floor(F.col("_t") / F.lit(bucket_micros)))
-    per_bucket = (with_bucket.groupBy(*keys, "_bucket")
-                  .agg(F.max(value_col).alias("_bucket_max")))
+    per_value = (with_bucket.where(F.col(value_col).isNotNull())
+                 .groupBy(*keys, "_bucket", F.col(value_col).alias("value"))
+                 .agg(F.min("_t").alias("since")))
+    per_bucket = per_value.groupBy(*keys, "_bucket").agg(
+        F.max("value").alias("_bucket_max"), F.collect_list(F.struct("value", "since")).alias("_values"))
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(
-        *keys, "_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_before_bucket"))
-    same_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_t").rangeBetween(
-        Window.unboundedPreceding, -1)
-    return (with_bucket
-            .withColumn("_in_bucket", F.max(value_col).over(same_bucket))
-            .join(prefix, [*keys, "_bucket"], "left")
-            .withColumn(out_col, F.greatest("_before_bucket", "_in_bucket"))
-            .drop("_t", "_bucket", "_in_bucket", "_before_bucket"))
+    before = F.col("_before_bucket")
+    prefix = (per_bucket.withColumn("_before_bucket", F.max("_bucket_max").over(earlier_buckets))
+              .withColumn("_values", F.filter("_values", lambda v: before.isNull() | (v["value"] > before)))
+              .drop("_bucket_max"))
+    earlier = F.filter("_values", lambda v: v["since"] < F.col("_t"))
+    return (with_bucket.join(prefix, [*keys, "_bucket"], "left")
+            .withColumn(out_col, F.greatest(before, F.array_max(earlier)["value"]))
+            .drop("_t", "_bucket", "_values", "_before_bucket"))
 
 
 def late_review_rows(valid: DataFrame) -> DataFrame:

@@ -47,9 +47,8 @@ def daily_deltas(series: DataFrame, keys: tuple[str, ...] = ("area_code",),
             .withColumn("prev_value", F.lag(value_col).over(w)))
 
 
-def tracker_matches(trackers: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per tracker and day after its start date: reviews of its product that
-    contain one of the tracker's own keywords.
+def keyword_matches(trackers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows of ``reviews`` once per keyword list of their product's trackers that they match.
 
     Matching runs once per (product, keyword list), not once per tracker:
     trackers sharing a product and keywords share the work.  The distinct
@@ -58,10 +57,14 @@ def tracker_matches(trackers: DataFrame, valid: DataFrame) -> DataFrame:
     it does not.
     """
     kw = trackers.select("product_id", "keywords").distinct()
-    per_list = (valid.select("product_id", "date", "review")
-                .join(kw, "product_id")
-                .where(keyword_flag("review", F.col("keywords")))
-                .groupBy("product_id", "keywords", "date")
+    return (reviews.join(kw, "product_id")
+            .where(keyword_flag("review", F.col("keywords"))).drop("review"))
+
+
+def tracker_matches(trackers: DataFrame, found: DataFrame) -> DataFrame:
+    """Per tracker and day after its start date: reviews of its product that
+    contain one of the tracker's own keywords, given all keyword matches."""
+    per_list = (found.groupBy("product_id", "keywords", "date")
                 .agg(F.count("*").alias("matches")))
     return (trackers.select("tracker_id", "product_id", "keywords", "start_date")
             .join(per_list, ["product_id", "keywords"])

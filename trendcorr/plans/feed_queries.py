@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendcorr.functions.dates import DEFAULT_MARK
 from trendcorr.operators import feeds as fd
-from trendcorr.operators.reviews import valid_reviews
 from trendcorr.plans import jobs
 from trendcorr.plans import weekly as weekly_plan
 from trendcorr.plans.sql_fragments import REVIEWS_CTE, TRACKER_WEEKLY_CTE, pearson_sql, valid_day
@@ -39,8 +38,8 @@ def ingest_cases(spark: SparkSession, root: str) -> DataFrame:
 def feed_weekly_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Weekly correlation per tracker with cases from the API responses."""
     src = Inputs(spark, root)
-    return weekly_plan.weekly_correlation(
-        src.trackers, valid_reviews(src.product_reviews),
+    return weekly_plan.loaded_weekly_correlation(
+        src.trackers, src.product_reviews,
         fd.feed_case_series(src.case_feeds, DEFAULT_MARK))
 
 

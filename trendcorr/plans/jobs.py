@@ -21,15 +21,16 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendcorr.functions.dates import DEFAULT_MARK, iso_date, utc_date
-from trendcorr.functions.text import DEFAULT_KEYWORDS, remove_emoji
+from trendcorr.functions.dates import DEFAULT_MARK, utc_date
+from trendcorr.functions.text import remove_emoji
 from trendcorr.operators import crawl as cr
 from trendcorr.operators.cases import case_quarantine, case_series
 from trendcorr.operators.feeds import feed_case_series, feed_quarantine
-from trendcorr.operators.reviews import clean_reviews, daily_review_counts, first_loads
+from trendcorr.operators.reviews import (clean_reviews, daily_review_counts, text_flags,
+                                          valid_reviews)
 from trendcorr.plans.weekly import weekly_correlation
 from trendcorr.session import checkpoint_root, new_work_dir
 from trendcorr.sources import catalog
@@ -39,21 +40,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobTables:
-    """Names of the target tables of one job database."""
+    """Names of the target tables of one job database.
+
+    ``prefix`` names a second set of the tables that a full refresh rebuilds.
+    """
 
     database: str
+    prefix: str = ""
 
     @property
     def reviews(self) -> str:
-        return f"{self.database}.reviews"
+        return f"{self.database}.{self.prefix}reviews"
 
     @property
     def daily_cases(self) -> str:
-        return f"{self.database}.daily_cases"
+        return f"{self.database}.{self.prefix}daily_cases"
 
     @property
     def weekly(self) -> str:
-        return f"{self.database}.weekly_correlation"
+        return f"{self.database}.{self.prefix}weekly_correlation"
 
     @property
     def quarantine(self) -> str:
@@ -152,10 +157,8 @@ def upsert_case_series(spark: SparkSession, reports: DataFrame, tables: JobTable
     batching gives the same final table.  Returns the daily case table.
     """
     create_targets(spark, tables)
-    period = F.trunc(utc_date("loaded_at"), batch_unit)
-    starts = [r["p"] for r in reports.select(period.alias("p")).distinct().orderBy("p").collect()]
-    for p in starts:
-        batch = reports.where(period == F.lit(p))
+    for start, end in load_periods(reports, batch_unit):
+        batch = reports.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
         merge_cases(spark, batch, tables.daily_cases)
         quarantine_cases(spark, batch, tables.quarantine)
     return spark.table(tables.daily_cases)
@@ -211,10 +214,20 @@ def weekly_refresh_job(spark: SparkSession, trackers: DataFrame, product_reviews
 
 def full_refresh(spark: SparkSession, trackers: DataFrame, product_reviews: DataFrame,
                  case_reports: DataFrame, tables: JobTables) -> DataFrame:
-    """Drop the target tables (which resets their marks) and run the job once."""
-    catalog.drop_tables(spark, tables.targets())
-    return weekly_refresh_job(spark, trackers, product_reviews, case_reports, tables,
-                              recover=False)
+    """Reload everything from the initial marks and replace the target tables.
+
+    The new tables are built beside the old ones, which are dropped only once
+    the build is complete: if it fails, the stored data stays as it was.
+    """
+    fresh = JobTables(tables.database, f"rebuild_{uuid.uuid4().hex[:8]}_")
+    try:
+        weekly_refresh_job(spark, trackers, product_reviews, case_reports, fresh, recover=False)
+    except Exception:
+        catalog.drop_tables(spark, fresh.targets())
+        raise
+    for new, old in zip(fresh.targets(), tables.targets()):
+        catalog.replace_table(spark, old, new)
+    return spark.table(tables.weekly)
 
 
 def ingest_cases_job(spark: SparkSession, feeds: DataFrame, tables: JobTables,
@@ -235,23 +248,29 @@ def ingest_cases_job(spark: SparkSession, feeds: DataFrame, tables: JobTables,
                               keys=("area_code",), date_col="obs_date", default=default)
 
 
-def append_daily_counts(valid_reviews: DataFrame, table: str, keywords: str,
-                        default: str = DEFAULT_MARK) -> int:
+def append_daily_counts(flags: DataFrame, table: str, default: str = DEFAULT_MARK) -> int:
     """Append per-product daily counts for days after each product's stored mark."""
 
-    catalog.create_table(valid_reviews.sparkSession, table, catalog.DAILY_COUNTS_SCHEMA)
-    marks = stored_marks(valid_reviews.sparkSession, table, ("product_id",), "date")
-    batch = (valid_reviews.join(marks, "product_id", "left")
+    catalog.create_table(flags.sparkSession, table, catalog.DAILY_COUNTS_SCHEMA)
+    marks = stored_marks(flags.sparkSession, table, ("product_id",), "date")
+    batch = (flags.join(marks, "product_id", "left")
              .where(F.col("date") > F.coalesce("_mark", F.lit(default).cast("date")))
              .drop("_mark"))
-    return catalog.append_rows(daily_review_counts(batch, keywords, mark=None), table)
+    return catalog.append_rows(daily_review_counts(batch, mark=None), table)
 
 
-def load_months(reviews: DataFrame) -> list:
-    """UTC months that hold loads, oldest first (one small row per month)."""
-    months = (reviews.select(F.trunc(utc_date("loaded_at"), "month").alias("m"))
-              .distinct().orderBy("m").collect())
-    return [r["m"] for r in months]
+def load_periods(loads: DataFrame, unit: str) -> list[tuple[Column, Column]]:
+    """Start and end (exclusive) of the UTC periods that hold loads, oldest first.
+
+    Both are constants, so a filter on ``loaded_at`` between them reaches the
+    scan and skips files and row groups of other periods.
+    """
+    starts = (loads.select(F.trunc(utc_date("loaded_at"), unit).alias("start"))
+              .where("start is not null").distinct().orderBy("start")
+              .select(F.date_format("start", "yyyy-MM-dd").alias("start"),
+                      F.date_format(F.add_months("start", {"month": 1, "year": 12}[unit]),
+                                    "yyyy-MM-dd").alias("end")).collect())
+    return [tuple(F.lit(f"{day} 00:00:00 UTC").cast("timestamp") for day in row) for row in starts]
 
 
 def incremental_append(spark: SparkSession, product_reviews: DataFrame, table: str,
@@ -259,18 +278,20 @@ def incremental_append(spark: SparkSession, product_reviews: DataFrame, table: s
     """Replay the landed reviews month by month (by UTC load month), appending
     each batch past the stored marks; return the total rows appended.
 
-    Within a batch each review's earliest row is used; ids already stored are
-    skipped, so a review is appended at most once over all batches.
+    Only a review's earliest row over all batches counts: if that has no valid
+    day, later loads of the review are not appended either.  Those rows are
+    found once and stored sorted by load time, so a batch reads its own files.
     """
     catalog.create_table(spark, table, catalog.REVIEWS_SCHEMA)
+    folder = new_work_dir(spark, "first-loads")
+    valid_reviews(product_reviews).repartitionByRange("loaded_at", "review_id") \
+        .sortWithinPartitions("loaded_at").write.parquet(folder)
+    landed = spark.read.parquet(folder)
     total = 0
-    month = F.trunc(utc_date("loaded_at"), "month")
-    for m in load_months(product_reviews):
-        batch = product_reviews.where(month == F.lit(m))
-        rows = (first_loads(batch).withColumn("date", iso_date("review_date"))
-                .where(F.col("date").isNotNull())
-                .select("review_id", "product_id", "date", "review"))
-        total += append_after_marks(rows, table, default=default, id_col="review_id")
+    for start, end in load_periods(landed, "month"):
+        batch = landed.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+        total += append_after_marks(batch.drop("loaded_at"), table, default=default,
+                                    id_col="review_id")
     return total
 
 
@@ -320,8 +341,8 @@ def weekly_job_from_raw(spark: SparkSession, trackers: DataFrame, pages: DataFra
     ingest_cases_job(spark, feeds, tables, default)
     ingest_reviews_job(spark, pages, tables, default)
     page_rows = spark.table(tables.page_reviews)
-    append_daily_counts(page_rows.select("product_id", "date", "review"), tables.daily_counts,
-                        DEFAULT_KEYWORDS, default)
+    append_daily_counts(text_flags(page_rows.select("product_id", "date", "review")),
+                        tables.daily_counts, default)
     weekly = weekly_correlation(trackers, page_rows, spark.table(tables.daily_cases))
     create_targets(spark, tables)
     catalog.overwrite_table(weekly, tables.weekly)

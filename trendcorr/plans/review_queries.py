@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendcorr.functions.dates import DEFAULT_MARK, iso_date
-from trendcorr.functions.text import DEFAULT_KEYWORDS, keyword_flag
+from trendcorr.functions.text import DEFAULT_KEYWORDS
 from trendcorr.operators import reviews as rv
 from trendcorr.operators.cases import valid_case_rows
+from trendcorr.operators.series import tracker_matches
 from trendcorr.plans import jobs
 from trendcorr.plans.sql_fragments import REVIEWS_CTE, keyword_regex, valid_day
+from trendcorr.plans.weekly import loaded_matches
 from trendcorr.sources import catalog
 from trendcorr.sources.tables import Inputs
 
@@ -26,8 +28,8 @@ def _reviews(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).product_reviews
 
 
-def _valid(spark: SparkSession, root: str) -> DataFrame:
-    return rv.valid_reviews(_reviews(spark, root))
+def _flags(spark: SparkSession, root: str) -> DataFrame:
+    return rv.valid_review_flags(_reviews(spark, root), DEFAULT_KEYWORDS)
 
 
 def parse_review_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -73,30 +75,28 @@ def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_count(spark: SparkSession, root: str) -> DataFrame:
-    return rv.daily_count(_valid(spark, root))
+    return rv.daily_count(_flags(spark, root))
 
 
 def daily_match_count(spark: SparkSession, root: str) -> DataFrame:
-    return rv.daily_match_count(_valid(spark, root), DEFAULT_KEYWORDS)
+    return rv.daily_match_count(_flags(spark, root))
 
 
 def join_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    valid = _valid(spark, root)
-    return rv.join_daily_counts(rv.daily_count(valid),
-                                rv.daily_match_count(valid, DEFAULT_KEYWORDS))
+    flags = _flags(spark, root)
+    return rv.join_daily_counts(rv.daily_count(flags), rv.daily_match_count(flags))
 
 
 def daily_review_counts(spark: SparkSession, root: str) -> DataFrame:
     """Append daily counts past each product's mark to a fresh daily count table
     (which advances the marks) and return the table."""
     tables = jobs.new_job_database(spark, "daily_counts")
-    jobs.append_daily_counts(_valid(spark, root), tables.daily_counts, DEFAULT_KEYWORDS,
-                             DEFAULT_MARK)
+    jobs.append_daily_counts(_flags(spark, root), tables.daily_counts, DEFAULT_MARK)
     return spark.table(tables.daily_counts)
 
 
 def weekly_review_activity(spark: SparkSession, root: str) -> DataFrame:
-    return rv.weekly_review_activity(_valid(spark, root), DEFAULT_KEYWORDS, DEFAULT_MARK)
+    return rv.weekly_review_activity(_flags(spark, root), DEFAULT_MARK)
 
 
 def keyword_share_by_week(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +108,7 @@ def repeated_review_loads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_review_rows(spark: SparkSession, root: str) -> DataFrame:
-    return rv.late_review_rows(_valid(spark, root))
+    return rv.late_review_rows(_flags(spark, root))
 
 
 def read_marks(spark: SparkSession, root: str) -> DataFrame:
@@ -131,21 +131,18 @@ def tracker_keyword_hits(spark: SparkSession, root: str) -> DataFrame:
     """Per tracker: reviews of its product after its start date, and those
     containing one of its own keywords.
 
-    Reviews are first counted per (product, keyword list, day), so the work
-    per review does not grow with the number of trackers sharing a product.
+    Reviews are first counted per product and day, and matches per keyword
+    list as well, so the work per review does not grow with the number of
+    trackers sharing a product.
     """
     src = Inputs(spark, root)
-    valid = rv.valid_reviews(src.product_reviews)
-    kw = src.trackers.select("product_id", "keywords").distinct()
-    per_day = (valid.select("product_id", "date", "review").join(kw, "product_id")
-               .groupBy("product_id", "keywords", "date")
-               .agg(F.count("*").alias("n"),
-                    F.count_if(keyword_flag("review", F.col("keywords"))).alias("h")))
-    t = src.trackers.select("tracker_id", "product_id", "keywords", "start_date")
-    hits = (t.join(per_day, ["product_id", "keywords"])
-            .where(F.col("date") > F.col("start_date"))
-            .groupBy("tracker_id").agg(F.sum("n").alias("reviews"), F.sum("h").alias("hits")))
-    return (t.select("tracker_id").join(hits, "tracker_id", "left")
+    per_day = _flags(spark, root).groupBy("product_id", "date").agg(F.count("*").alias("n"))
+    t = src.trackers.select("tracker_id", "product_id", "start_date")
+    totals = (t.join(per_day, "product_id").where(F.col("date") > F.col("start_date"))
+              .groupBy("tracker_id").agg(F.sum("n").alias("reviews")))
+    hits = (tracker_matches(src.trackers, loaded_matches(src.trackers, src.product_reviews))
+            .groupBy("tracker_id").agg(F.sum("matches").alias("hits")))
+    return (t.select("tracker_id").join(totals, "tracker_id", "left").join(hits, "tracker_id", "left")
             .select("tracker_id",
                     F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from trendcorr.functions.dates import format_date
 from trendcorr.functions.stats import round_coefficient
 from trendcorr.operators.cases import case_series
-from trendcorr.operators.reviews import valid_reviews
 from trendcorr.operators.runs import batch_restart_history
 from trendcorr.operators.series import lagged_pearson, series_pearson
 from trendcorr.plans import jobs
@@ -27,12 +26,15 @@ from trendcorr.sources.tables import Inputs
 
 def _weekly_inputs(spark: SparkSession, root: str):
     src = Inputs(spark, root)
-    return (src.trackers, valid_reviews(src.product_reviews), case_series(src.case_reports))
+    return (src.trackers, weekly_plan.loaded_matches(src.trackers, src.product_reviews),
+            case_series(src.case_reports))
 
 
 def tracker_weekly_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Weekly matching reviews, new cases and expanding r per tracker (all trackers)."""
-    return weekly_plan.weekly_correlation(*_weekly_inputs(spark, root))
+    src = Inputs(spark, root)
+    return weekly_plan.loaded_weekly_correlation(src.trackers, src.product_reviews,
+                                                 case_series(src.case_reports))
 
 
 def align_series(spark: SparkSession, root: str) -> DataFrame:
@@ -119,8 +121,8 @@ def top_trackers_by_correlation(spark: SparkSession, root: str, k: int = 10) ->
 def tracker_series_batch_restart(spark: SparkSession, root: str) -> DataFrame:
     """The weekly table as repeated Monday runs with strict marks leave it:
     the coefficient restarts with every run."""
-    trackers, valid, series = _weekly_inputs(spark, root)
-    aligned = weekly_plan.tracker_aligned_days(trackers, valid, series)
+    trackers, found, series = _weekly_inputs(spark, root)
+    aligned = weekly_plan.tracker_aligned_days(trackers, found, series)
     return batch_restart_history(aligned, trackers)
 
 
