@@ -161,10 +161,16 @@ def one_of_each(docs: DataFrame, shingle: int = 4, budget: int = 4) -> DataFrame
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
     Rows that share an id count as one document.  Rows without an id all stay.
+
+    Most documents stay and have an id of their own, so the texts are compared with the
+    stored ids of the others.  Spark moves texts only if those are too many to broadcast.
     """
-    groups = near_duplicates(docs, shingle, budget).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]) \
-        .union(docs.where("doc_id is null"))
+    ids = near_duplicates(docs, shingle, budget).groupBy("doc_id") \
+        .agg(F.count("*").alias("n"), F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
+    others = stored(ids.where("doc_id is not null and (n > 1 or not first)"), "repeated-documents")
+    once = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    shared = docs.join(others.where("first"), "doc_id", "left_semi").select(*docs.columns)
+    return once.union(shared.dropDuplicates(["doc_id"]))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
