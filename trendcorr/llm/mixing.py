@@ -117,13 +117,16 @@ def copy_counts(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repea
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
-    """The mixed corpus: the rows of ``docs``, each as often as the mix takes it."""
+    """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
+
+    The copies have a row per document, so they are never broadcast, whatever the size of their files.
+    """
     size, times = free_name(docs, "size"), free_name(docs, "times")
     counts = copy_counts(docs, weights, max_repeats).where("copies > 0") \
         .select(F.struct("doc_id", "source", "size").alias("unit"), "copies")
     unit = F.struct("doc_id", "source", F.col(size).alias("size"))
     return docs.withColumn(size, word_count(F.col("text"))) \
-        .join(counts, (unit["doc_id"].eqNullSafe(counts["unit.doc_id"]))
+        .join(counts.hint("merge"), (unit["doc_id"].eqNullSafe(counts["unit.doc_id"]))
               & (unit["source"].eqNullSafe(counts["unit.source"])) & (unit["size"] == counts["unit.size"])) \
         .withColumn(times, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
         .select(*[docs[c] for c in docs.columns])
