@@ -120,6 +120,19 @@ def test_packing_places_every_token(docs, texts, nothing):
     assert packing.pack(nothing, packing.tokenizer_path()).count() == 0
 
 
+def test_known_words_give_the_tokenizer_s_ids():
+    from tokenizers import Tokenizer
+
+    tokenizer, draw = Tokenizer.from_file(packing.tokenizer_path()), random.Random(3)
+    parts = ["a", "J", "j", "H", "T", "é", "É", "İ", "ß", "Σ", "中", "\u030c", "\u0331", "\u0308", "\u0301", "'s", "'T", "'", ".", ",",
+             "!?", "#", "—", "7", "42", "<", "<|endoftext|>", "<|EndOfText|>", "foo", "Bar", " ", " ", "\n", "\x1c", "\x85", "\xa0"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)] + ["Long." * 100]
+    known = packing.WordIds(tokenizer, {})
+    for _ in range(2):
+        found = known.encode(texts)
+        assert found == [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_repeated_passages_go(docs, texts, nothing):
     seen, want = {}, {}
     for i, text in enumerate(texts):

@@ -11,6 +11,7 @@ many documents there are; Spark does the sorting, the counting and the placing.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 
 from trendcorr.llm.common import documents, ranked, stored
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 600_000
+CACHED_LENGTH = 100     # bytes of the longest word that is kept
 TEXTS_AT_ONCE = 200
-CLOSING = ".,!?;:|&%*$#"
+CLOSING = re.compile(rb"[.,!?;:|&%*$#](?<=[a-z].)[.,!?;:|&%*$#]*(?=\s|$)")
+COMBINING = b"\xcc"     # first byte of the marks U+0300 to U+033F
 PIECES = "doc_id long, no_id boolean, piece int, start long, length long, ids_crc32 long"
 
 
@@ -33,46 +36,50 @@ class WordIds:
     """Token ids, as little-endian unsigned 32-bit numbers, of single words.
 
     For tokenizers that drop white space, ignore case and split words between a letter and
-    punctuation: new words that differ only in these cost no more than a look-up.
+    punctuation: words that differ only in these are looked up as one.
     """
 
-    def __init__(self, tokenizer, words: dict[bytes, bytes], stems: dict[str, bytes]):
-        self.tokenizer, self.words, self.stems = tokenizer, words, stems
+    def __init__(self, tokenizer, known: dict[bytes, bytes]):
+        self.tokenizer, self.known = tokenizer, known
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        words = [t.encode().split() for t in texts]
-        if len(self.words) > CACHED_WORDS or len(self.stems) > CACHED_WORDS:
-            self.words.clear()
-            self.stems.clear()
-        parts = {w: self.parts(w) for w in set().union(*words) if w not in self.words}
-        new = list({p for both in parts.values() for p in both if p not in self.stems})
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.stems.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
-        self.words.update((w, b"".join(map(self.stems.__getitem__, both))) for w, both in parts.items())
-        return [b"".join(map(self.words.__getitem__, w)) for w in words]
+        words = [self.words(t.encode()) for t in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = list(set().union(*words).difference(self.known))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        ids = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del self.known[word]
+        return ids
 
     @staticmethod
-    def parts(word: bytes) -> tuple[str, ...]:
-        """``word`` in small letters, cut before closing punctuation; special tokens stay as they are."""
-        if b"<" in word:
-            return (word.decode(),)
-        text = word.lower().decode()
-        end = text.rstrip(CLOSING)
-        return (end, text[len(end):]) if end != text and end[-1:].isalpha() else (text,)
+    def words(text: bytes) -> list[bytes]:
+        """Words in small letters, with closing punctuation as words of its own.
+
+        Texts that may hold special tokens, which have a case, or combining marks, which join
+        some small letters but not their capitals, keep their letters.
+        """
+        if b"<" not in text and COMBINING not in text:
+            text = text.lower()
+        return CLOSING.sub(rb" \g<0>", text).split()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize ``docs(doc_id, text)``, add ``end_id`` and cut what is longer than ``capacity``.
 
-    The file is read on the driver.  Each Python worker gets the tokenizer once, with empty
-    tables of known words that its later tasks go on using.
+    The file is read on the driver.  Each Python worker gets the tokenizer once, with an empty
+    table of known words that its later tasks go on using.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}, {}))
+    tokenizer = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads only cost it time
         words, end = WordIds(*tokenizer.value), np.array([end_id], "<u4").tobytes()
         for frame in frames:
             rows = []
