@@ -68,6 +68,30 @@ def test_split_loads_equal_one_load_and_rerun_changes_nothing(spark):
     assert stored == (_rows(spark.table(split.reviews)), _rows(spark.table(split.daily_cases)))
 
 
+def test_case_merge_rewrites_only_changed_months(spark):
+    _, _, reports = _inputs(spark)
+    tables = jobs.new_job_database(spark, "months")
+    jobs.create_targets(spark, tables)
+
+    def files():
+        rows = spark.table(tables.daily_cases).select("month", F.input_file_name().alias("file")).distinct()
+        return {(r.month, r.file) for r in rows.collect()}
+
+    assert jobs.merge_cases(spark, reports, tables.daily_cases) == len(CASES)
+    before = files()
+    assert jobs.merge_cases(spark, reports, tables.daily_cases) == 0 and files() == before
+    # A corrected count, an older load and a repeat; made up for the test.
+    later = spark.createDataFrame([("A", "2020-02-03", 300, dt.datetime(2020, 3, 1)),
+                                   ("A", "2020-01-12", 1, dt.datetime(2020, 1, 12))], reports.schema) \
+        .unionByName(reports.limit(1))
+    assert jobs.merge_cases(spark, later, tables.daily_cases) == 1
+    january = {f for f in before if f[0] == D(2020, 1, 1)}
+    assert january and {f for f in files() if f[0] == D(2020, 1, 1)} == january
+    columns = ["area_code", "obs_date", "number_of_cases", "loaded_at"]
+    assert _rows(spark.table(tables.daily_cases).select(columns)) \
+        == _rows(case_series(reports.unionByName(later)).select(columns))
+
+
 def test_late_review_waits_for_full_refresh(spark):
     trackers, reviews, reports = _inputs(spark)
     tables = jobs.new_job_database(spark, "late")

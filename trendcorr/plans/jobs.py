@@ -19,6 +19,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,7 +92,7 @@ def new_job_database(spark: SparkSession, label: str) -> JobTables:
 def create_targets(spark: SparkSession, tables: JobTables) -> None:
     """Create missing target tables with their fixed schemas."""
     catalog.create_table(spark, tables.reviews, catalog.REVIEWS_SCHEMA)
-    catalog.create_table(spark, tables.daily_cases, catalog.DAILY_CASES_SCHEMA)
+    catalog.create_partitioned_table(spark, tables.daily_cases, catalog.DAILY_CASES_SCHEMA, "month")
     catalog.create_table(spark, tables.weekly, catalog.WEEKLY_SCHEMA)
     catalog.create_table(spark, tables.quarantine, catalog.QUARANTINE_SCHEMA)
 
@@ -125,13 +126,13 @@ def append_after_marks(batch: DataFrame, table: str, keys: tuple[str, ...] = ("p
 def merge_cases(spark: SparkSession, reports: DataFrame, table: str) -> int:
     """Merge raw case rows into the daily case table by (area_code, obs_date).
 
-    Only keys whose winner changes are rewritten; exact repeats and older
-    loads change nothing.  Returns the number of changed keys (0 means the
-    table was left untouched).
+    Only months in which a key's winner changes are rewritten; exact repeats
+    and older loads change nothing.  Returns the number of changed keys (0
+    means the table was left untouched).
     """
     checkpoint_root(spark)
-    current = spark.table(table).checkpoint(eager=True)
-    incoming = case_series(reports)
+    incoming = with_month(case_series(reports)).checkpoint(eager=True)
+    current = spark.table(table).where(F.col("month").isin([*month_counts(incoming)]))
     cur = current.select("area_code", "obs_date",
                          F.struct("loaded_at", "number_of_cases").alias("_cur"))
     changed = (incoming.join(cur, ["area_code", "obs_date"], "left")
@@ -139,13 +140,24 @@ def merge_cases(spark: SparkSession, reports: DataFrame, table: str) -> int:
                       (F.struct("loaded_at", "number_of_cases") > F.col("_cur")))
                .drop("_cur")
                .checkpoint(eager=True))
-    n = changed.count()
-    if n == 0:
+    months = month_counts(changed)
+    if not months:
         return 0
-    kept = current.join(changed.select("area_code", "obs_date"),
-                        ["area_code", "obs_date"], "left_anti")
-    catalog.overwrite_table(kept.unionByName(changed), table)
-    return n
+    kept = (current.where(F.col("month").isin([*months]))
+            .join(changed.select("area_code", "obs_date"), ["area_code", "obs_date"], "left_anti"))
+    merged = kept.unionByName(changed).checkpoint(eager=True)
+    catalog.overwrite_partitions(merged.hint("rebalance", "month"), table)
+    return sum(months.values())
+
+
+def with_month(cases: DataFrame) -> DataFrame:
+    """Add the first day of each row's month, by which the daily case table is partitioned."""
+    return cases.withColumn("month", F.trunc("obs_date", "month"))
+
+
+def month_counts(cases: DataFrame) -> dict[date, int]:
+    """Number of rows per month."""
+    return {month: rows for month, rows in cases.groupBy("month").count().collect()}
 
 
 def upsert_case_series(spark: SparkSession, reports: DataFrame, tables: JobTables,
@@ -244,7 +256,7 @@ def ingest_cases_job(spark: SparkSession, feeds: DataFrame, tables: JobTables,
         "reason")
     known = spark.table(tables.quarantine).select("source", "key")
     catalog.append_rows(bad.join(known, ["source", "key"], "left_anti"), tables.quarantine)
-    return append_after_marks(feed_case_series(feeds, default), tables.daily_cases,
+    return append_after_marks(with_month(feed_case_series(feeds, default)), tables.daily_cases,
                               keys=("area_code",), date_col="obs_date", default=default)
 
 
