@@ -202,6 +202,23 @@ def test_similar_vectors(spark):
     assert vectors.similar_vectors(empty).count() == 0
 
 
+def test_dense_groups_of_vectors_keep_all_links(spark):
+    draw = np.random.default_rng(6)
+    x = np.concatenate([draw.normal(size=16) + draw.normal(size=(n, 16)) * spread for n, spread in ((4500, 0.15), (300, 0.2))])
+    x = x.astype(np.float32).astype(float)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate([*x, x[0]])], "vec_id long, embedding array<float>")
+    found = sorted(vectors.similar_vectors(rows).collect())
+    x = np.concatenate([x, x[:1]])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.9).sum(axis=1) - 1
+    assert links.max() > 4000 and [r.n_links for r in found] == links.tolist()
+
+
+def test_large_tables_of_vectors_get_more_passes():
+    assert vectors.pass_count(0, 0.9) == vectors.pass_count(1000, 0.9) == vectors.PASSES
+    assert vectors.pass_count(10 ** 6, 0.9) > 2 * vectors.PASSES
+
+
 def test_classifiers_on_held_out_rows(spark):
     insults = ["grobnik", "vlatzer"]
     def text(i):
