@@ -96,6 +96,18 @@ def test_compression_figures(docs, texts, nothing):
     assert compression.compression_verdicts(nothing).count() == 0
 
 
+def test_junk_at_the_end_is_found():
+    # Texts and junk are made up for the test.
+    draw = random.Random(8)
+    letters = "etaoinshrdlucmfwypvbgk"
+    known = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(800)]
+    text = " ".join(draw.choices(known, [(i + 1) ** -0.7 for i in range(800)], k=3000))
+    junk = "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=4095))
+    found = compression.profile_texts([text[:8191], text[:4096] + junk, text[:8192 + 20]])
+    assert found["in_band"].tolist() == [True, False, True]
+    assert found["bad_chunks"].round(2).tolist() == [0.0, 0.5, 0.0]
+
+
 def test_packing_places_every_token(docs, texts, nothing):
     from tokenizers import Tokenizer
 

@@ -3,12 +3,13 @@
 Repetitive text and text made of few symbols compress too well, random strings
 too badly.  How well prose compresses depends on its length, so the limits do
 too.  The ratio is taken over the whole document and over fixed chunks of it,
-which finds documents that are only partly junk.
+the shorter last one included, which finds documents that are only partly junk.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ BANDS = {
     131072: (0.36, 0.65),
 }
 CHUNK = 4096            # bytes in a chunk
-MAX_BAD_CHUNKS = 0.25   # share of a document's chunks that may be outside the band
+MAX_BAD_CHUNKS = 0.25   # share of a document's bytes that may be in chunks outside the band
 LEVEL = 3
 SYMBOLS = b"#*$%&|<>"
 
@@ -40,6 +41,20 @@ def limits(n_bytes: int) -> tuple[float, float]:
     return tuple(float(np.interp(np.log2(max(n_bytes, 1)), at, side)) for side in (low, high))
 
 
+def bad_share(data: bytes, pack: Callable[[bytes], bytes]) -> float:
+    """Share of the bytes of ``data`` in chunks that ``pack`` makes too small or too large; 0 if one chunk holds all."""
+    if len(data) <= CHUNK:
+        return 0.0
+    bad = 0
+    for start in range(0, len(data), CHUNK):
+        size = min(CHUNK, len(data) - start)
+        # Limits hold from the shortest length in BANDS on, so a shorter rest is tested with bytes before it.
+        part = data[min(start, len(data) - min(BANDS)):start + size]
+        low, high = limits(len(part))
+        bad += size * (not low <= len(pack(part)) / len(part) <= high)
+    return bad / len(data)
+
+
 def repeated_words(words: list[bytes], width: int = 3) -> int:
     """Words inside windows of ``width`` words that occur twice or more in the text."""
     windows = list(zip(*(words[i:] for i in range(width))))
@@ -58,7 +73,6 @@ def profile_texts(texts: pd.Series) -> pd.DataFrame:
     import zstandard
 
     pack, rows = zstandard.ZstdCompressor(level=LEVEL).compress, []
-    chunk_low, chunk_high = limits(CHUNK)
     for text in texts:
         text = text or ""
         data = text.encode()
@@ -66,8 +80,7 @@ def profile_texts(texts: pd.Series) -> pd.DataFrame:
         spaces = len(data) - sum(map(len, words))
         lines = [x for x in data.split(b"\n") if x.strip()]
         ratio = len(pack(data)) / len(data) if data else 0.0
-        full = [len(pack(data[i:i + CHUNK])) / CHUNK for i in range(0, len(data) - CHUNK + 1, CHUNK)]
-        bad = sum(not chunk_low <= x <= chunk_high for x in full) / len(full) if full else 0.0
+        bad = bad_share(data, pack)
         low, high = limits(len(data))
         rows.append((len(words), len(text) - spaces, len(data) - len(data.translate(None, SYMBOLS)),
                      len(lines) - len(set(lines)), repeated_words(words), ratio, bad,
