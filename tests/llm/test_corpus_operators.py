@@ -288,9 +288,23 @@ def test_private_spans_hold_all_strict_matches(spark, nothing):
 def test_license_notices(spark, nothing):
     rows = [(i, f"{prose(i, 30 * i)} {text.upper() if i % 2 else text} {prose(i + 50, 40)}")
             for i, text in enumerate(licenses.TEMPLATES.values())]
-    rows += [(100, prose(7, 500)), (101, None), (102, ""), (103, "Licensed under")]
+    rows += [(1000, prose(7, 500)), (1001, None), (1002, ""), (1003, "Licensed under")]
     found = {r.doc_id: r.licenses for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, name in enumerate(licenses.TEMPLATES):
         assert name in found[i]
-    assert all(found[i] == [] for i in range(100, 104))
+    assert all(found[i] == [] for i in range(1000, 1004))
     assert licenses.license_notices(nothing).count() == 0
+
+
+def test_versions_and_short_forms_of_licenses():
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public " \
+          "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any " \
+          "later version."
+    cases = {gnu.format("", 2): {"gpl-2.0"}, gnu.format("", 3): {"gpl-3.0"}, gnu.format("Lesser ", "2.1"): {"lgpl-2.1"},
+             gnu.format("Affero ", 3): {"agpl-3.0"}, gnu.format("", 2) + prose(1, 300) + gnu.format("", 3): {"gpl-2.0", "gpl-3.0"},
+             "Licensed under the MIT License": {"mit-name"}, "SPDX-License-Identifier: MPL-2.0": {"mpl-2.0-spdx"},
+             "GNU Lesser General Public License v3": {"lgpl-3.0-short"}, "Shared as CC BY-NC-SA 4.0": {"cc-by-nc-sa-4.0-short"}}
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.SHINGLE, licenses.SIMILARITY)
+    for text, names in cases.items():
+        for around in ("", prose(2, 70), prose(3, 110)):
+            assert {name for _, name, _ in scanner.matches([f"{around} {text} {around}"])} == names
