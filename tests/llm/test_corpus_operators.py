@@ -285,6 +285,14 @@ def test_private_spans_hold_all_strict_matches(spark, nothing):
     assert private_data.private_spans(nothing).count() == 0
 
 
+def test_phone_numbers_in_sentences_are_masked(spark):
+    # The numbers are made up for the test.
+    cases = {"Call 030 123 4567.": "Call <phone>.", "My mobile: 0171 2345678, thanks": "My mobile: <phone>, thanks",
+             "Phone (030) 1234567.\nBye": "Phone <phone>.\nBye", "See version 2019.2020.1.x": "See version 2019.2020.1.x"}
+    masked = private_data.redact(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string"))
+    assert [r.text for r in sorted(masked.collect())] == list(cases.values())
+
+
 def test_license_notices(spark, nothing):
     rows = [(i, f"{prose(i, 30 * i)} {text.upper() if i % 2 else text} {prose(i + 50, 40)}")
             for i, text in enumerate(licenses.TEMPLATES.values())]

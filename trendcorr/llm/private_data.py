@@ -36,7 +36,8 @@ FORMATS = {
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\[(](?:at|AT)[\])]\x20?[A-Za-z0-9-]++"
              r"(?:\x20?(?:\.|[\[(](?:dot|DOT)[\])])\x20?[A-Za-z0-9-]++)++",
-    "phone": r"(?=[0-9(])(?<![0-9A-Za-z+.-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-][0-9]{2,5}){2,4}(?![0-9A-Za-z.-])",
+    "phone": r"(?=[0-9(])(?<![0-9A-Za-z+.-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-][0-9]{2,9}){1,4}"
+             r"(?![.-]?[0-9A-Za-z])",
 }
 # What a text must hold for an address to be worth a search, which is slow in long words.
 ADDRESS_SIGNS = {True: "@", False: r"[\[(](?:at|AT)[\])]"}
