@@ -1,8 +1,7 @@
 """Remove passages that an earlier document already holds, byte by byte.
 
 Every string of ``window`` bytes that also starts in a document with a smaller id
-is found by radix passes over the text's suffixes, which are ordered only as far
-as the window reaches:
+is found by comparing hashes, from coarse to fine.  Suffixes are not sorted:
 
 1. Each window is represented by its smallest 20-byte string, so that neighbouring
    windows mostly share one.  These strings are the first digit: they are dealt out
@@ -11,7 +10,7 @@ as the window reaches:
    earlier document has the same stretch, all its windows are repeated.
 3. What is left, mostly the edges of passages, is compared window by window.
 
-Digits travel as packed arrays, a few per task and bucket, and not as rows.
+Digits, as the hashes are called here, travel as packed arrays, a few per task and bucket, and not as rows.
 """
 
 from __future__ import annotations
