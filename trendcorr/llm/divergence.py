@@ -21,7 +21,7 @@ from trendcorr.llm.common import documents, stored
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UNIT = 1_000_000_000
 # A chunk of texts that is counted at once: at most so many characters, unless a single text is longer.
-CHUNK_CHARS = 1 << 24
+CHUNK_CHARS = 1 << 22
 # Numbers held at once while pairs of sources are compared.
 BLOCK_CELLS = 1 << 20
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trendcorr.llm.common import WORD, documents
 
-SAMPLES = 32
+SAMPLES = 64
 # Hexadecimal digits of a position in the written fingerprint.
 DIGITS = 4
 
