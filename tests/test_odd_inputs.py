@@ -43,7 +43,8 @@ def test_cut_pages_hold_no_markup_as_text():
     assert select_text('<div class="a">one<span data-hook="rev', want) == [["one"]]
     assert select_text('<div class="a">one</di', want) == [["one"]]
     assert select_text('<div class="a">1 < 2', want) == [["1 < 2"]]
-    assert select_text('<div class="a">one<script>let x = "<b>";', want) == [['onelet x = "<b>";']]
+    assert select_text('<div class="a">one<script>let x = "<b>";', want) == [["one"]]
+    assert select_text('<div class="a">one<script>let x;</script> two<style>p {}</style></div>', want) == [["one two"]]
 
 
 def test_crawl_walk_takes_any_calendar_date(spark):

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendcorr.functions.text import strip_text
+
 # Marks default to this day: loads keep only days strictly after it.
 DEFAULT_MARK = "2020-01-01"
 
@@ -16,6 +21,9 @@ MONTHS = ("January", "February", "March", "April", "May", "June", "July",
 WRITTEN_DATE_REGEX = ("(?:" + "|".join(MONTHS) + ") [0-9]{1,2}, [0-9]{4}"
                       "|[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
+# Layouts in which days are written besides YYYY-MM-DD; ``*`` stands for anything.
+DAY_LAYOUTS = ("MM/DD/YYYY", "DD.MM.YYYY", "YYYY-MM-DD", "YYYY-MM-DDT*")
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -34,6 +42,23 @@ def iso_date(c: Column | str) -> Column:
     return F.when(shaped, F.try_to_date(s, "yyyy-MM-dd"))
 
 
+def written_day(c: Column | str, layouts: Sequence[str] = DAY_LAYOUTS) -> Column:
+    """The day that a text names in the first of ``layouts`` that fits all of it; NULL if none does or it isn't real.
+
+    White space around the text is ignored.  ``YYYY``, ``MM`` and ``DD`` stand for that many ASCII digits, ``*`` for
+    any text, and everything else for itself.
+    """
+    text, days = strip_text(c), []
+    for layout in layouts:
+        parts = re.split(r"(YYYY|MM|DD|\*)", layout)
+        fields = [p for p in parts if p in ("YYYY", "MM", "DD")]
+        pattern = "".join({"YYYY": "([0-9]{4})", "MM": "([0-9]{2})", "DD": "([0-9]{2})", "*": ".*"}.get(p, re.escape(p))
+                          for p in parts)
+        found = [F.regexp_extract(text, rf"(?s)\A{pattern}\z", fields.index(f) + 1) for f in ("YYYY", "MM", "DD")]
+        days.append(iso_date(F.concat_ws("-", *found)))
+    return F.coalesce(*days)
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp, independent of the session time zone."""
     day = F.floor(F.unix_micros(_as_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")

@@ -2,8 +2,8 @@
 
 A response body looks like ``{"All": {"country": ..., "dates": {"2020-01-06":
 10, ...}}}``.  Bodies are parsed strictly, as JSON variants: text behind the
-object, a string in place of an object or a repeated key never passes, each way
-a body can be unusable gets its own reason, and none of them stops a job.
+object or a string in place of an object never passes, each way a body can be
+unusable gets its own reason, and none of them stops a job.
 """
 
 from __future__ import annotations

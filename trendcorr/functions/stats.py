@@ -55,6 +55,31 @@ def pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column,
     return F.when(defined, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
+def _minor(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """a * b - c * d: exact while it fits 38 digits, else in double precision."""
+    exact = F.try_subtract(F.try_multiply(a, b), F.try_multiply(c, d)).cast("double")
+    return F.coalesce(exact, a.cast("double") * b.cast("double") - c.cast("double") * d.cast("double"))
+
+
+def partial_correlation(x: Column | str, y: Column | str, given: Column | str) -> Column:
+    """Aggregate: r of integer columns ``x`` and ``y`` with ``given`` held constant; rows without NULLs are expected.
+
+    NULL with fewer than three rows, when a column is constant, or when ``x`` or ``y`` is a linear function of
+    ``given``.  These cases are told exactly, as the centred sums are whole numbers.
+    """
+    cols = [_as_col(c).cast(_EXACT) for c in (x, y, given)]
+    n = F.count("*").cast(_EXACT)
+    sums = [F.sum(c) for c in cols]
+
+    def centred(i: int, j: int) -> Column:
+        return (n * F.sum(cols[i] * cols[j]) - sums[i] * sums[j]).cast(_EXACT)
+
+    xx, yy, gg, xy, xg, yg = (centred(i, j) for i, j in ((0, 0), (1, 1), (2, 2), (0, 1), (0, 2), (1, 2)))
+    left_x, left_y = _minor(xx, gg, xg, xg), _minor(yy, gg, yg, yg)
+    r = _minor(xy, gg, xg, yg) / (F.sqrt(left_x) * F.sqrt(left_y))
+    return F.when((n >= 3) & (left_x > 0) & (left_y > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
 def round_coefficient(c: Column | str, places: int = 3) -> Column:
     """Round half to even in decimal (0.0625 gives 0.062); NULL stays NULL."""
     v = _as_col(c)

@@ -9,7 +9,7 @@ day, the one fetched last wins, ties to the larger ``feed_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendcorr.functions.dates import DEFAULT_MARK, iso_date
@@ -17,7 +17,12 @@ from trendcorr.functions.payload import parse_case_payload
 
 
 def parse_feeds(feeds: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL when usable) and ``dates`` (MAP<STRING,BIGINT>); drop the body."""
+    """Add ``reason`` (NULL when usable) and ``dates`` (MAP<STRING,BIGINT>); drop the body.
+
+    Of a key repeated within an object the last value counts.  Spark rejects such bodies unless told otherwise, so
+    this sets the session's option for it.
+    """
+    feeds.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = parse_case_payload(F.col("body"), F.col("http_status"))
     return (feeds.withColumn("_p", parsed)
             .select("feed_id", "area_code", "fetched_at", "http_status",
@@ -80,3 +85,34 @@ def feed_case_series(feeds: DataFrame, mark: str | Column | None = DEFAULT_MARK)
     return (feed_entries(feeds, mark).groupBy("area_code", "obs_date").agg(win.alias("w"))
             .select("area_code", "obs_date", F.col("w.number_of_cases").alias("number_of_cases"),
                     F.col("w.fetched_at").alias("loaded_at")))
+
+
+def stop_on_http_error(feeds: DataFrame) -> DataFrame:
+    """The same responses, but reading one that came with an HTTP error status (or none) stops the job."""
+    answered = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    message = F.concat(F.lit("case API answered with status "), F.coalesce(F.col("http_status").cast("string"), F.lit("none")),
+                       F.lit(" for area "), F.coalesce("area_code", F.lit("?")), F.lit(", feed_id="),
+                       F.col("feed_id").cast("string"))
+    return feeds.withColumn("http_status", F.when(answered, F.col("http_status")).otherwise(F.raise_error(message).cast("int")))
+
+
+def load_runs(feeds: DataFrame, mark: str = DEFAULT_MARK, strict: bool = False) -> DataFrame:
+    """What each response adds when an area's responses are loaded one after another, strictly past its mark.
+
+    A response adds its days after the mark that have a whole number; the mark then moves to the latest of them.  So
+    the mark before a load is the latest usable day of all earlier loads, and no load has to wait for another.  A
+    failed response adds nothing.  With ``strict`` an HTTP error status stops the job.
+    """
+    parsed = parse_feeds(stop_on_http_error(feeds) if strict else feeds)
+    # The days of a response stay together in an array, so a window holds one row per response of an area.
+    days = F.transform(F.map_keys(F.map_filter("dates", lambda _, n: n.isNotNull())), iso_date)
+    loads = parsed.select("feed_id", "area_code", "fetched_at", F.col("reason").isNotNull().alias("failed"),
+                          F.filter(F.coalesce(days, F.array().cast("array<date>")), lambda d: d.isNotNull()).alias("days"))
+    in_order = Window.partitionBy("area_code").orderBy("fetched_at", "feed_id")
+    start = F.lit(mark).cast("date")
+    before = F.max(F.array_max("days")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = loads.withColumn("before", F.greatest(start, before))
+    return marked.select(
+        "feed_id", "area_code", "failed",
+        F.size(F.filter("days", lambda d: d > F.col("before"))).cast("bigint").alias("inserted"),
+        F.greatest("before", F.array_max("days")).alias("mark"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendcorr.functions.dates import week_start
-from trendcorr.functions.stats import pearson
+from trendcorr.functions.stats import partial_correlation, pearson
 from trendcorr.functions.text import keyword_flag
 
 
@@ -97,18 +97,19 @@ def align_series(case_days: DataFrame, matches: DataFrame) -> DataFrame:
             .withColumn("matches", F.coalesce("matches", F.lit(0).cast("bigint"))))
 
 
-def weekly_series(aligned: DataFrame) -> DataFrame:
+def weekly_series(aligned: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Monday-week sums per tracker, empty weeks as zeros, weeks labelled on or
-    before the tracker's start date dropped."""
+    before the tracker's start date dropped.  ``extra`` columns are summed too."""
     weekly = (aligned.withColumn("week", week_start("date"))
               .groupBy("tracker_id", "start_date", "week")
               .agg(F.sum("matches").cast("bigint").alias("num_no_scent_reviews"),
-                   F.sum("new_cases").cast("bigint").alias("number_of_covid_cases_weekly")))
+                   F.sum("new_cases").cast("bigint").alias("number_of_covid_cases_weekly"),
+                   *[F.sum(c).cast("bigint").alias(c) for c in extra]))
     filled = fill_weeks(weekly, ("tracker_id",),
-                        measures=("num_no_scent_reviews", "number_of_covid_cases_weekly"))
+                        measures=("num_no_scent_reviews", "number_of_covid_cases_weekly", *extra))
     return (filled.where(F.col("week") > F.col("start_date"))
             .select("tracker_id", "week", "num_no_scent_reviews",
-                    "number_of_covid_cases_weekly"))
+                    "number_of_covid_cases_weekly", *extra))
 
 
 def expanding_corr(weekly: DataFrame, keys: tuple[str, ...] = ("tracker_id",),
@@ -145,3 +146,20 @@ def lagged_pearson(weekly: DataFrame, max_lag: int = 4, keys: tuple[str, ...] =
     return (paired.groupBy(*keys, "lag_weeks")
             .agg(F.count("*").alias("pairs"), pearson("_x", "_y").alias("r"))
             .withColumn("lag_weeks", F.col("lag_weeks").cast("int")))
+
+
+def tracker_volume(trackers: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per tracker and day after its start date: all reviews of its product that have a text."""
+    daily = flags.where("has_text").groupBy("product_id", "date").agg(F.count("*").alias("reviews"))
+    return (trackers.select("tracker_id", "product_id", "start_date").join(daily, "product_id")
+            .where("date > start_date").select("tracker_id", "date", "reviews"))
+
+
+def volume_adjusted_correlation(aligned: DataFrame, volume: DataFrame) -> DataFrame:
+    """Per tracker: r between all its product's reviews and new cases, and r between its matching reviews and new
+    cases with the number of all reviews held constant."""
+    days = aligned.join(volume, ["tracker_id", "date"], "left").withColumn("reviews", F.coalesce("reviews", F.lit(0)))
+    m, c = "num_no_scent_reviews", "number_of_covid_cases_weekly"
+    return (weekly_series(days, ("reviews",)).groupBy("tracker_id")
+            .agg(F.count("*").alias("weeks"), pearson("reviews", c).alias("r_volume"),
+                 partial_correlation(m, c, "reviews").alias("r_adjusted")))

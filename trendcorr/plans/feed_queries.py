@@ -28,6 +28,11 @@ def case_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return fd.feed_quarantine(Inputs(spark, root).case_feeds)
 
 
+def case_load_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Per response: whether it failed, the days it added as a strict incremental load, and the mark it left."""
+    return fd.load_runs(Inputs(spark, root).case_feeds)
+
+
 def ingest_cases(spark: SparkSession, root: str) -> DataFrame:
     """Run the case ingestion job into a fresh database and return its daily table."""
     tables = jobs.new_job_database(spark, "ingest_cases")

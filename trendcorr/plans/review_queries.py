@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from trendcorr.functions.dates import DEFAULT_MARK, iso_date
 from trendcorr.functions.text import DEFAULT_KEYWORDS
 from trendcorr.operators import reviews as rv
-from trendcorr.operators.cases import valid_case_rows
+from trendcorr.operators import words
+from trendcorr.operators.cases import case_series, valid_case_rows, weekly_new_cases
+from trendcorr.operators.recovery import recovered_days
 from trendcorr.operators.series import tracker_matches
 from trendcorr.plans import jobs
 from trendcorr.plans.sql_fragments import REVIEWS_CTE, keyword_regex, valid_day
@@ -148,6 +150,19 @@ def tracker_keyword_hits(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
 
 
+def words_moving_with_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Per word: how its weekly share of reviews moves with new cases, to choose keywords from data."""
+    src = Inputs(spark, root)
+    return words.words_moving_with_cases(rv.valid_reviews(src.product_reviews), weekly_new_cases(case_series(src.case_reports)))
+
+
+def recover_bad_days(spark: SparkSession, root: str) -> DataFrame:
+    """The days of quarantined reviews and case reports, read in further layouts."""
+    src = Inputs(spark, root)
+    return recovered_days(src.product_reviews, "product_reviews", "review_id", "review_date").union(
+        recovered_days(src.case_reports, "case_reports", "area_code", "obs_date"))
+
+
 def max_date(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid day per area (case reports) and per product (reviews)."""
     src = Inputs(spark, root)

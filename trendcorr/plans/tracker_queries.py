@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from trendcorr.functions.dates import format_date
 from trendcorr.functions.stats import round_coefficient
 from trendcorr.operators.cases import case_series
+from trendcorr.operators.reviews import valid_review_flags
 from trendcorr.operators.runs import batch_restart_history
-from trendcorr.operators.series import lagged_pearson, series_pearson
+from trendcorr.operators.series import lagged_pearson, series_pearson, tracker_volume
+from trendcorr.operators.series import volume_adjusted_correlation as adjusted
 from trendcorr.plans import jobs
 from trendcorr.plans import weekly as weekly_plan
 from trendcorr.plans.sql_fragments import (CASES_CTE, REVIEWS_CTE, TRACKER_WEEKLY_CTE,
@@ -72,6 +74,14 @@ def tracker_lagged_correlation(spark: SparkSession, root: str) -> DataFrame:
     return lagged_pearson(weekly_series(spark, root), 4)
 
 
+def volume_adjusted_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracker: do complaints still move with cases once the number of all reviews is held constant?"""
+    src = Inputs(spark, root)
+    flags = valid_review_flags(src.product_reviews)
+    aligned = weekly_plan.tracker_aligned_days(*_weekly_inputs(spark, root))
+    return adjusted(aligned, tracker_volume(src.trackers, flags))
+
+
 def report_series(spark: SparkSession, root: str) -> DataFrame:
     """Both weekly series by week for charting, unscaled, numbered per tracker."""
     w = Window.partitionBy("tracker_id").orderBy("week")

@@ -12,8 +12,8 @@ Selection rules, for each ``(tag, class)`` selector:
 * an element matches when its tag is ``tag`` and its ``class`` attribute is
   exactly the given string;
 * its text is all descendant text in document order, entities decoded, white
-  space unchanged; the content of ``script`` and ``style`` elements is text,
-  never markup;
+  space unchanged; the content of ``script`` and ``style`` elements is neither
+  text nor markup;
 * an element still open at the end of truncated HTML gives the text it has
   so far; results are in document order of the start tags.
 """
@@ -38,6 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 VOID_ELEMENTS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input",
                            "link", "meta", "param", "source", "track", "wbr"})
 
+# Elements whose content no reader sees.
+HIDDEN_ELEMENTS = frozenset({"script", "style"})
+
 # Review body blocks and review date spans of a review listing page.
 REVIEW_SELECTORS = {
     "texts": ("div", "a-row a-spacing-small review-data"),
@@ -89,18 +92,15 @@ class _SelectText(HTMLParser):
                 return
 
     def finish(self):
-        """End of the page: an unclosed script keeps its text, a tag cut off midway is no text."""
-        rest = self.rawdata
-        if self.cdata_elem is not None:
-            self.handle_data(rest)
-            self.rawdata = ""
-        elif re.match("<[A-Za-z/!?]", rest):
+        """End of the page: an unclosed script or a tag cut off midway is no text."""
+        if self.cdata_elem in HIDDEN_ELEMENTS or re.match("<[A-Za-z/!?]", self.rawdata):
             self.rawdata = ""
         self.close()
 
     def handle_data(self, data):
-        for buf in self._open:
-            buf.append(data)
+        if self.cdata_elem not in HIDDEN_ELEMENTS:
+            for buf in self._open:
+                buf.append(data)
 
 
 def select_text(html: str | None, selectors: Sequence[tuple[str, str]]) -> list[list[str]]:
@@ -139,4 +139,6 @@ def html_select_text(df: DataFrame, html_col: str = "html",
                 out[n] = [p[k] for p in parsed]
             yield out
 
-    return df.select(*keep, html_col).mapInPandas(parse, out_schema)
+    # Parsing takes far longer than moving a page, and a large file may be a single scan task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select(*keep, html_col).repartition(tasks, *keep).mapInPandas(parse, out_schema)

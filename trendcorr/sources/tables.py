@@ -24,6 +24,7 @@ INPUT_COLUMNS = {
                      "fetched_at", "http_status", "html"),
     "product_reviews": ("review_id", "product_id", "review_date", "review",
                         "stars", "loaded_at"),
+    "job_runs": ("run_id", "tracker_id", "started_at", "status"),
 }
 
 

@@ -61,11 +61,12 @@ def http_transport(timeout: float = 10.0) -> Transport:
 
 
 def fetch_urls(df: DataFrame, url_col: str = "url", transport: Transport | None = None,
-               headers: dict | None = None, partitions: int | None = None) -> DataFrame:
+               headers: dict | None = None, partitions: int | None = None,
+               strict: bool = False) -> DataFrame:
     """Add ``status INT``, ``body STRING`` and ``error STRING`` for every address.
 
     An HTTP error status is kept as data; a failed request gives a NULL status
-    and the error text.  ``partitions`` spreads the addresses before fetching.
+    and the error text.  With ``strict`` either of them stops the job instead.  ``partitions`` spreads the addresses before fetching.
     """
     send = transport or http_transport()
     hdrs = dict(DEFAULT_HEADERS if headers is None else headers)
@@ -77,6 +78,9 @@ def fetch_urls(df: DataFrame, url_col: str = "url", transport: Transport | None
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             got = [send(u, hdrs) for u in pdf[url_col]]
+            for url, (status, _, error) in zip(pdf[url_col], got):
+                if strict and (status is None or status >= 400):
+                    raise RuntimeError(f"{url} answered with status {status}: {error or 'HTTP error'}")
             out = pdf.copy()
             out["status"] = pd.array([g[0] for g in got], dtype="Int32")
             out["body"] = [g[1] for g in got]
