@@ -293,6 +293,32 @@ def test_phone_numbers_in_sentences_are_masked(spark):
     assert [r.text for r in sorted(masked.collect())] == list(cases.values())
 
 
+def test_dates_stay_and_spelled_out_contacts_are_masked(spark):
+    # The addresses and numbers are made up for the test.
+    cases = {"The meeting was on 05/12/2021": None, "Seen 2021-05-12 on 10.0.0.300": None, "Order 17 20 31 44 50": None,
+             "My number is 415-555-2671": "My number is <phone>", "write to john.smith [at] mail.org": "write to <email>"}
+    common = [(f"mail a{i}@b.org, +49 30 12345{i} or 4111 1111 1111 1111",) for i in range(20)]
+    weights = private_data.learn(spark.createDataFrame(common, "text string"))
+    assert weights == private_data.learn(spark.createDataFrame(common, "text string"))
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*cases, *[c[0] for c in common]])], "doc_id long, text string")
+    masked = [r.text for r in sorted(private_data.redact(rows).collect())]
+    assert masked[:len(cases)] == [after or before for before, after in cases.items()]
+    assert set(masked[len(cases):]) == {"mail <email>, <phone> or <card>"}
+
+
+def test_texts_with_very_many_spans(spark):
+    """More spans than are gathered at once, next to numbers that are none; addresses are made up for the test."""
+    draw = random.Random(5)
+    labels = {"é1.2.3.4": "é<ip>", "x@y.org,": "<email>,", "+1 (30) 555-0100;": "<phone>;", "z 030 123 4567 z": "z <phone> z",
+              "77;": "77;", "12345;": "12345;"}
+    parts = draw.choices(list(labels), k=3000)
+    table = spark.createDataFrame([(1, " ".join(parts)), (2, "; ".join(map(str, range(100_000))))], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in private_data.redact(table).collect()}
+    assert masked == {1: " ".join(labels[p] for p in parts), 2: "; ".join(map(str, range(100_000)))}
+    found = {r.doc_id: r for r in private_data.private_spans(table).collect()}
+    assert (found[1].n_ip, found[1].n_email, found[1].n_card) == (parts.count("é1.2.3.4"), parts.count("x@y.org,"), 0)
+
+
 def test_license_notices(spark, nothing):
     rows = [(i, f"{prose(i, 30 * i)} {text.upper() if i % 2 else text} {prose(i + 50, 40)}")
             for i, text in enumerate(licenses.TEMPLATES.values())]

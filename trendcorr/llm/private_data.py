@@ -11,6 +11,8 @@ voting patterns, of which there are at most a few hundred, reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import product
 from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +30,8 @@ FORMATS = {
     # [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)
     "ip": r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     # [0-9]([\x20-]?[0-9])+
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    # Only runs of 12 digits or more, as no shorter one passes: plain numbers are never collected.
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,}+",
     # \+[0-9][\x20().0-9-]+[0-9]
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -46,33 +49,75 @@ KNOWN = {
     "email": r"(?i)(?:\.|dot[\])]\x20?)(?:com|org|net|edu|gov|io|info|de|fr|es|uk|it|nl|eu)$",
     "ip": r"^(?!0)[0-9]+\.",
     "card": r"^(?:3[47]|4|5[1-5]|2[2-7]|6)",
-    "phone": r"^(?:\+[1-9]|\(?0)",
+    "phone": r"^(?:\+[1-9]|\(?0|\([0-9]{2,5}\)|[2-9][0-9]{2}[\x20.-][2-9][0-9]{2}[\x20.-][0-9]{4}$)",
 }
 CUES = (r"(?i)(?:e-?mail|contact|phone|tel|call|mobile|fax|reach|card|visa|ip|address|write|kontakt|telefon|anruf|"
-        r"llam|correo|courriel|appel)[^\n]{0,20}$")
+        r"llam|correo|courriel|appel|number|nummer|n[uú]mero)[^\n]{0,20}$")
 COUNTER_CUES = r"(?i)(?:version|isbn|issn|order|invoice|page|section|chapter|serial|total|sum)[^\n]{0,8}$"
+# Days and IP addresses look like phone numbers, but are none.
+NO_PHONE = r"^(?:[0-9]+(?:\.[0-9]+){3}|[0-9]{1,2}([./\x20-])[0-9]{1,2}\1(?:[0-9]{2}|[12][0-9]{3})|[12][0-9]{3}([./-])[0-9]{1,2}\2[0-9]{1,2})$"
 BEFORE = 40   # characters before a span that count as its context
-LABELERS = ("strict", "known", "announced", "unopposed")
+# The votes of each labeler: 1 for personal data, -1 against it, 0 to abstain.
+LABELERS = {"strict": (0, 1), "known": (-1, 1), "announced": (0, 1), "opposed": (-1, 0)}
+# What is assumed of the labelers weighs as much as this share of all candidates, so one that hardly ever
+# votes keeps its assumed reliability instead of losing it to chance.
+PRIOR = 0.2
+SPANS = "array<struct<start:int,no:int,end:int,kind:string,value:string,strict:boolean,before:string>>"
+BLOCK = 256   # elements that are gathered at once, see _scan
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` cut into arrays of ``BLOCK`` elements."""
+    count = F.ceil(F.size(items) / BLOCK).cast("int")
+    return F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))),
+                                         lambda k: F.slice(items, k * BLOCK + 1, F.lit(BLOCK)))).otherwise(F.array())
+
+
+def _scan(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], out: str) -> Column:
+    """What ``step(state, item)`` gives for each item beside the next state, as an array of type ``out``.
+
+    Appending to an array copies it.  Results are gathered in blocks, so a text with very many spans costs little more
+    per span than others.
+    """
+    def one(done: Column, item: Column) -> Column:
+        state, result = step(done["state"], item)
+        return _with(F.struct(state.alias("state"), result.alias("result")), lambda r: F.struct(
+            r["state"].alias("state"), F.concat(done["out"], F.array(r["result"])).alias("out")))
+
+    def block(done: Column, some: Column) -> Column:
+        inner = F.aggregate(some, F.struct(done["state"].alias("state"), F.array().cast(out).alias("out")), one)
+        return _with(inner, lambda r: F.struct(r["state"].alias("state"),
+                                               F.concat(done["out"], F.array(r["out"])).alias("out")))
+
+    return F.aggregate(_with(items, _blocks), F.struct(start.alias("state"), F.array().cast(f"array<{out}>").alias("out")),
+                       block, lambda done: F.flatten(done["out"]))
 
 
 def _matches(text: Column, pattern: str, kind: str, strict: bool) -> Column:
-    """All matches of ``pattern`` with their places, as an array of structs."""
+    """All matches of ``pattern`` with their places and the characters before them, as an array of structs."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
-                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    item = "array<struct<start:int,no:int,end:int,kind:string,value:string,strict:boolean>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(item).alias("spans"))
+    pairs = _with(found, lambda values: F.zip_with(
+        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values,
+        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))))
 
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
+    def step(state: Column, pair: Column) -> tuple[Column, Column]:
+        begin = state["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["value"])
+        before = F.right(F.concat(state["tail"], pair["gap"]), F.lit(BEFORE))
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("no"), end.alias("end"),
-                        F.lit(kind).alias("kind"), pair["value"].alias("value"), F.lit(strict).alias("strict"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+                        F.lit(kind).alias("kind"), pair["value"].alias("value"), F.lit(strict).alias("strict"),
+                        before.alias("before"))
+        tail = F.right(F.concat(before, pair["value"]), F.lit(BEFORE))
+        return F.struct(end.alias("at"), tail.alias("tail")), span
 
     worth = text.rlike(ADDRESS_SIGNS[strict]) & text.rlike(pattern) if kind == "email" else text.rlike(pattern)
-    return F.when(worth, F.aggregate(pairs, start, step, lambda done: done["spans"])) \
-        .otherwise(F.array().cast(item))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"))
+    return F.when(worth, _scan(pairs, start, step, SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -96,51 +141,50 @@ def with_candidates(docs: DataFrame, text: str, name: str) -> DataFrame:
         return F.filter(_matches(body, FORMATS[kind], kind, True), lambda s: _valid(kind, s["value"]))
 
     def loose(kind: str) -> Column:
-        return F.filter(_matches(body, LOOSE[kind], kind, False), lambda s: F.length(s["value"]).between(9, 200))
+        return F.filter(_matches(body, LOOSE[kind], kind, False),
+                        lambda s: F.length(s["value"]).between(9, 200) & ~s["value"].rlike(NO_PHONE))
 
     return docs.withColumn(name, F.concat(*map(strict, FORMATS), *map(loose, LOOSE)))
 
 
-def _votes(span: Column, text: Column) -> list[Column]:
-    """1 or 0 from each labeler."""
-    first = F.greatest(span["start"] - BEFORE, F.lit(0))
-    before = F.substring(text, first + 1, span["start"] - first)
+def _votes(span: Column) -> list[Column]:
+    """What each labeler says of a span."""
     known = F.lit(False)
     for kind, pattern in KNOWN.items():
         known = known | ((span["kind"] == kind) & span["value"].rlike(pattern))
-    return [v.cast("int") for v in (span["strict"], known, before.rlike(CUES), ~before.rlike(COUNTER_CUES))]
+    return [span["strict"].cast("int"), F.when(known, 1).otherwise(-1), span["before"].rlike(CUES).cast("int"),
+            -span["before"].rlike(COUNTER_CUES).cast("int")]
 
 
-def estimate(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
-    """Probability that each voting pattern means personal data, by expectation-maximisation.
+def estimate(counts: dict[tuple[int, ...], float], rounds: int = 50) -> dict[tuple[int, ...], float]:
+    """Probability that each combination of votes means personal data, by expectation-maximisation.
 
-    Labelers are taken to err independently.  The start assumes that each is right four times
-    out of five; a labeler's rates stay within 0.01 and 0.99.
+    Labelers are taken to err independently.  Each is assumed to be right four times out of five when it votes, which
+    weighs as much as ``PRIOR`` says.  Without votes, a candidate is as likely personal data as not.
     """
-    width = len(LABELERS)
-    share, right, wrong = 0.5, [0.8] * width, [0.2] * width   # P(vote 1) for personal data, for others
+    prior = 1 + PRIOR * sum(counts.values())
+    right = [0.8] * len(LABELERS)
     sure = {}
     for _ in range(rounds):
         for votes in counts:
-            yes, no = log(share), log(1 - share)
-            for k, vote in enumerate(votes):
-                yes += log(right[k] if vote else 1 - right[k])
-                no += log(wrong[k] if vote else 1 - wrong[k])
-            sure[votes] = 1 / (1 + exp(min(50.0, no - yes)))
-        total, hits = sum(counts.values()), sum(n * sure[v] for v, n in counts.items())
-        bound = lambda x: min(0.99, max(0.01, x))
-        share = bound(hits / total)
-        for k in range(width):
-            right[k] = bound((sum(n * sure[v] * v[k] for v, n in counts.items()) + 0.8) / (hits + 1))
-            wrong[k] = bound((sum(n * (1 - sure[v]) * v[k] for v, n in counts.items()) + 0.2) / (total - hits + 1))
+            odds = sum(vote * log(p / (1 - p)) for vote, p in zip(votes, right))
+            sure[votes] = 1 / (1 + exp(-odds))
+        for k in range(len(right)):
+            cast = sum(n for votes, n in counts.items() if votes[k])
+            hits = sum(n * (sure[votes] if votes[k] > 0 else 1 - sure[votes]) for votes, n in counts.items() if votes[k])
+            right[k] = min(0.99, (hits + 0.8 * prior) / (cast + prior))
     return sure
 
 
-def train(counts: dict[tuple[int, ...], int], steps: int = 500) -> list[float]:
+def train(counts: dict[tuple[int, ...], float], steps: int = 500) -> list[float]:
     """Coefficients (bias first) of a logistic classifier fitted to the estimated probabilities."""
     weights = [0.0] * (len(LABELERS) + 1)
     if not counts:
         return weights
+    # Every combination takes part, so that votes which are rare here get their weight too.
+    combinations = list(product(*LABELERS.values()))
+    rare = PRIOR * sum(counts.values()) / len(combinations)
+    counts = {votes: counts.get(votes, 0) + rare for votes in combinations}
     sure, total = estimate(counts), sum(counts.values())
     for _ in range(steps):
         slope = [0.001 * w for w in weights]
@@ -148,7 +192,7 @@ def train(counts: dict[tuple[int, ...], int], steps: int = 500) -> list[float]:
             x = (1, *votes)
             error = 1 / (1 + exp(-sum(w * v for w, v in zip(weights, x)))) - sure[votes]
             slope = [s + n / total * error * v for s, v in zip(slope, x)]
-        weights = [w - 2.0 * s for w, s in zip(weights, slope)]
+        weights = [w - s for w, s in zip(weights, slope)]
     return weights
 
 
@@ -156,8 +200,8 @@ def learn(docs: DataFrame) -> list[float]:
     """Train the span classifier on all candidates in ``docs(text)``."""
     # An outer explode adds no filter of its own, which would search the text again.
     spans = with_candidates(docs.select("text"), "text", "spans") \
-        .select("text", F.explode_outer("spans").alias("span")).where("span is not null")
-    votes = spans.select(*[v.alias(n) for n, v in zip(LABELERS, _votes(F.col("span"), F.col("text")))])
+        .select(F.explode_outer("spans").alias("span")).where("span is not null")
+    votes = spans.select(*[v.alias(n) for n, v in zip(LABELERS, _votes(F.col("span")))])
     return train({tuple(r[:-1]): r[-1] for r in votes.groupBy(*LABELERS).count().collect()})
 
 
@@ -166,19 +210,31 @@ def with_private_spans(docs: DataFrame, weights: list[float], name: str) -> Data
 
     Strict matches always count.  Looser ones count if the classifier says so and no strict match overlaps.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    far = 1 << 30
 
-    def chosen(spans: Column) -> Column:
-        strict = F.filter(spans, lambda s: s["strict"])
+    def free(spans: Column) -> Column:
+        """Strict spans, and others that the classifier takes and no strict one overlaps; ``spans`` are sorted."""
+        def after(end: Column, span: Column) -> tuple[Column, Column]:
+            return (F.when(span["strict"], F.greatest(end, span["end"])).otherwise(end),
+                    F.struct(span.alias("span"), (span["strict"] | (span["start"] >= end)).alias("free")))
+
+        def ahead(begin: Column, item: Column) -> tuple[Column, Column]:
+            strict = item["span"]["strict"]
+            return (F.when(strict, item["span"]["start"]).otherwise(begin),
+                    F.struct(item["span"].alias("span"), (item["free"] & (strict | (item["span"]["end"] <= begin))).alias("free")))
 
-        def accept(span: Column) -> Column:
-            score = F.lit(weights[0])
-            for weight, vote in zip(weights[1:], _votes(span, text)):
-                score = score + weight * vote
-            clash = F.exists(strict, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-            return span["strict"] | ((score > 0) & ~clash)
+        kind = f"array<struct<span:{SPANS[6:-1]},free:boolean>>"
+        marked = _scan(F.reverse(_scan(spans, F.lit(0), after, kind)), F.lit(far), ahead, kind)
+        return F.reverse(F.transform(F.filter(marked, lambda item: item["free"]), lambda item: item["span"]))
 
-        return F.array_sort(F.filter(spans, accept))
+    def accept(span: Column) -> Column:
+        score = F.lit(weights[0])
+        for weight, vote in zip(weights[1:], _votes(span)):
+            score = score + weight * vote
+        return span["strict"] | (score > 0)
+
+    def chosen(spans: Column) -> Column:
+        return free(F.array_sort(F.filter(spans, accept)))
 
     docs = with_candidates(docs, "text", name)
     return docs.withColumn(name, F.when(F.size(name) > 0, chosen(F.col(name))).otherwise(F.col(name)))
@@ -191,17 +247,22 @@ def redact(docs: DataFrame) -> DataFrame:
     """
     spans = free_name(docs, "spans")
     found = with_private_spans(docs, learn(docs), spans)
-    text, start = F.col("text"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(done["out"], gap, F.lit("<"), span["kind"], F.lit(">")))
-                        .otherwise(done["out"]).alias("out"))
-
-    clean = F.aggregate(spans, start, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    text = F.col("text")
+
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        label = F.when(span["start"] >= at, F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+        return F.greatest(at, span["end"]), F.struct(at.alias("at"), F.greatest(at, span["start"]).alias("to"), label.alias("label"))
+
+    def masked(cuts: Column) -> Column:
+        """The text before each span of a block and the label in its place; the block's text is cut out once."""
+        first = F.get(cuts, F.lit(0))["at"]
+        own = F.substring(text, first + 1, F.element_at(cuts, -1)["to"] - first)
+        return _with(F.struct(first.alias("first"), own.alias("own")), lambda b: F.array_join(F.transform(cuts, lambda c: F.concat(
+            F.substring(b["own"], c["at"] - b["first"] + 1, c["to"] - c["at"]), c["label"])), ""))
+
+    cuts = _scan(F.col(spans), F.lit(0), step, "array<struct<at:int,to:int,label:string>>")
+    end = F.array_max(F.transform(spans, lambda s: s["end"]))
+    clean = F.concat(F.array_join(F.transform(_with(cuts, _blocks), masked), ""), F.substring(text, end + 1, F.length(text)))
     return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text)).select(*docs.columns)
 
 
