@@ -17,30 +17,23 @@ by position, as on the page:
 
 Everything runs per page (one row with small arrays, the HTML dropped right
 after parsing) and per crawl with windows over its pages; the pairing is an
-equi-join on (crawl_id, position).  The only sequential step is the walk
-over one product's crawls in :func:`crawl_marks`, done on one compact row per
-page.
+equi-join on (crawl_id, position).  Marks go from crawl to crawl of a product
+(:func:`crawl_marks`) without one task that holds all its crawls.
 """
 
 from __future__ import annotations
 
-import sys
+from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendcorr.functions.dates import DEFAULT_MARK, extract_dates
 from trendcorr.functions.text import clean_lines, remove_emoji, split_lines
+from trendcorr.operators.marks import NEVER, day_or_never, walk_marks
 from trendcorr.session import checkpoint_root
 from trendcorr.sources.html import html_select_text
 
-# Functions of this module run inside Spark's Python workers; they are shipped
-# by value so that executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _PAGE_KEYS = ("page_id", "product_id", "crawl_id", "page_no", "fetched_at", "http_status")
 
 
@@ -143,65 +136,55 @@ def crawl_summary(parts: DataFrame) -> DataFrame:
                  F.min(F.array_min("found")).alias("oldest")))
 
 
-def _walk_crawls(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential walk over one product's crawls (one compact row per page)."""
-    none = np.iinfo(np.int64).min
-
-    def days(col: str) -> np.ndarray:
-        return np.array([none if pd.isna(d) else int(d) for d in pdf[col]], np.int64)
-
-    order = np.lexsort((pdf["page_no"].to_numpy(), pdf["crawl_id"].to_numpy(),
-                        pdf["crawl_start"].to_numpy()))
-    crawl = pdf["crawl_id"].to_numpy()[order]
-    page_no = pdf["page_no"].to_numpy()[order]
-    last, top = days("last")[order], days("top")[order]
-    mark = int(days("initial_mark")[0])
-    starts = np.flatnonzero(np.r_[True, crawl[1:] != crawl[:-1]])
-    ends = np.r_[starts[1:], len(crawl)]
-    out_crawl, out_mark, out_stop = [], [], []
-    for a, b in zip(starts, ends):
-        stops = np.flatnonzero((last[a:b] != none) & (last[a:b] <= mark))
-        k = a + (int(stops[0]) if len(stops) else b - a - 1)
-        out_crawl.append(int(crawl[a]))
-        out_mark.append(mark)
-        out_stop.append(int(page_no[k]))
-        best = int(top[a:k + 1].max())
-        if best != none:
-            mark = max(mark, best)
-    return pd.DataFrame({"crawl_id": out_crawl, "mark": out_mark, "stop_page": out_stop})
+def crawl_moves(pages: DataFrame) -> DataFrame:
+    """How each crawl moves the mark of its product (see :mod:`trendcorr.operators.marks`).
+
+    ``pages`` has one row per page with its last found date (``last``) and the latest date paired on it (``top``).
+    A crawl reads up to the first page that reaches the mark, so only pages whose last date is older than on all
+    pages before them are steps; older marks than theirs are never reached and let the crawl read all pages.
+    """
+    upto = Window.partitionBy("crawl_id").orderBy("page_no")
+    low = F.col("oldest")
+    steps = (pages.withColumn("oldest", F.min("last").over(upto)).withColumn("newest", F.max("top").over(upto))
+             .withColumn("before", F.lag("oldest").over(upto))
+             .withColumn("step", F.when(low.isNotNull() & (F.col("before").isNull() | (low < F.col("before"))),
+                                        F.struct(day_or_never("oldest").alias("start"), day_or_never("newest").alias("top")))))
+    whole = F.struct(F.lit(NEVER).alias("start"), day_or_never(F.max("top")).alias("top"))
+    return (steps.groupBy("product_id", "crawl_id")
+            .agg(F.min("fetched_at").alias("at"), F.sort_array(F.concat(F.array(whole), F.collect_list("step"))).alias("steps"))
+            .select(F.col("product_id").alias("key"), F.col("crawl_id").alias("id"), "at",
+                    F.col("steps.start").alias("starts"), F.col("steps.top").alias("tops")))
 
 
 def crawl_marks(parts: DataFrame, pairs: DataFrame,
                 initial_marks: DataFrame | None = None,
                 default: str = DEFAULT_MARK) -> DataFrame:
-    """Mark and stop page of every crawl, walking each product's crawls in time order.
+    """Mark and stop page of every crawl, each product's crawls taken in time order.
 
     A crawl's mark is the latest date kept from the product's earlier crawls
-    (or the product's initial mark, else ``default``).  The walk needs, per
-    page, only its last found date and the latest date paired on it, so each
-    product's group holds one small row per page; the HTML and texts stay
-    out of it.
+    (or the product's initial mark, else ``default``).
     """
     top = pairs.groupBy("crawl_id", F.col("date_page_no").alias("page_no")).agg(
         F.max("date").alias("top"))
-    start = Window.partitionBy("crawl_id")
-    compact = (parts.select("product_id", "crawl_id", "page_no", "last", "fetched_at")
-               .join(top, ["crawl_id", "page_no"], "left")
-               .withColumn("crawl_start", F.min("fetched_at").over(start))
-               .drop("fetched_at"))
+    pages = (parts.select("product_id", "crawl_id", "page_no", "last", "fetched_at")
+             .join(top, ["crawl_id", "page_no"], "left"))
+    initial = parts.select("product_id").distinct()
     if initial_marks is not None:
-        compact = compact.join(initial_marks.select("product_id", F.col("mark").alias("initial_mark")),
-                               "product_id", "left")
+        initial = initial.join(initial_marks.select("product_id", "mark"), "product_id", "left")
     else:
-        compact = compact.withColumn("initial_mark", F.lit(None).cast("date"))
-    compact = compact.withColumn("initial_mark", F.coalesce("initial_mark",
-                                                            F.lit(default).cast("date")))
-    # Python gets day numbers, as its timestamps end in the year 2262.
-    for col in ("last", "top", "initial_mark"):
-        compact = compact.withColumn(col, F.unix_date(col))
-    return (compact.groupBy("product_id")
-            .applyInPandas(_walk_crawls, "crawl_id long, mark int, stop_page int")
-            .withColumn("mark", F.date_from_unix_date("mark")))
+        initial = initial.withColumn("mark", F.lit(None).cast("date"))
+    initial = initial.select(F.col("product_id").alias("key"),
+                             F.coalesce("mark", F.lit(default).cast("date")).alias("mark"))
+    marks = walk_marks(crawl_moves(pages), initial).select(F.col("id").alias("crawl_id"), "mark")
+    stop = F.min(F.when(F.col("last") <= F.col("mark"), F.col("page_no")))
+    return (parts.select("crawl_id", "page_no", "last").join(marks, "crawl_id").groupBy("crawl_id", "mark")
+            .agg(F.coalesce(stop, F.max("page_no")).alias("stop_page")))
+
+
+def pages_due(pages: DataFrame, marks: DataFrame, as_of: date, default: str = DEFAULT_MARK) -> DataFrame:
+    """The pages that a run on day ``as_of`` reads: those of products whose mark lies before that day."""
+    done = marks.where(F.col("mark") >= F.lit(as_of)).select("product_id")
+    return pages.where(F.lit(as_of) > F.lit(default).cast("date")).join(done, "product_id", "left_anti")
 
 
 def crawl_reviews_after_mark(parts: DataFrame, initial_marks: DataFrame | None = None,

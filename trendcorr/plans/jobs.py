@@ -308,13 +308,16 @@ def incremental_append(spark: SparkSession, product_reviews: DataFrame, table: s
 
 
 def ingest_reviews_job(spark: SparkSession, pages: DataFrame, tables: JobTables,
-                       default: str = DEFAULT_MARK, max_pages: int | None = None) -> int:
+                       default: str = DEFAULT_MARK, max_pages: int | None = None,
+                       as_of: date | None = None) -> int:
     """Turn crawled pages into cleaned review rows past each product's mark.
 
     Steps: select texts and dates from the HTML (once per page), pair them by
     position, cut each crawl at its mark, append the rows (which advances
     the product's mark) and rewrite the per-page status table.  ``max_pages``
-    bounds the pages read per crawl.  Returns the rows appended.
+    bounds the pages read per crawl.  With ``as_of``, the day of the run, products
+    whose mark has reached that day are left out before any page is parsed.
+    Returns the rows appended.
     """
 
     checkpoint_root(spark)
@@ -322,6 +325,8 @@ def ingest_reviews_job(spark: SparkSession, pages: DataFrame, tables: JobTables,
     catalog.create_table(spark, tables.page_status, catalog.PAGE_STATUS_SCHEMA)
     marks = stored_marks(spark, tables.page_reviews, ("product_id",), "date") \
         .withColumnRenamed("_mark", "mark")
+    if as_of is not None:
+        pages = cr.pages_due(pages, marks, as_of, default)
     parts = cr.page_parts(pages, error_pages_count=False, max_pages=max_pages)
     parts = parts.checkpoint(eager=True)
     trimmed = cr.trim_surplus_dates(parts)
