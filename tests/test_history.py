@@ -12,6 +12,7 @@ import pytest
 from support import duck_for, folder
 from trendcorr.operators import feeds, history
 from trendcorr.plans import feed_queries, history_queries
+from trendcorr.plans.review_queries import CLEAN_REVIEWS_SQL
 from trendcorr.plans.tracker_queries import WEEKLY_CORRELATION_SQL, WEEKLY_SERIES_SQL
 
 MARK = dt.date(2020, 1, 1)
@@ -89,6 +90,46 @@ def test_runs_in_batches_store_the_same(spark):
     assert sorted(map(tuple, history.weeks_stored_by_runs(runs, changes, matches, stored).collect())) == whole[2:]
 
 
+def plain_loads(runs, reviews):
+    """Run by run over (run_id, tracker, started, start_date); ``reviews`` has (day, load time) per tracker."""
+    marks, stored, out = {}, defaultdict(set), {}
+    for run_id, tracker, started, start in runs:
+        mark = marks.setdefault(tracker, start)
+        seen = {i for i, (day, known) in enumerate(reviews[tracker]) if known <= started and day > start}
+        skipped = started.date() <= mark
+        new = set() if skipped else {i for i in seen if reviews[tracker][i][0] > mark}
+        marks[tracker] = max([mark, *(reviews[tracker][i][0] for i in new)])
+        stored[tracker] |= new
+        out[run_id] = (tracker, started.date(), skipped, len(new), len(seen - stored[tracker]), marks[tracker])
+    return out
+
+
+def test_review_load_runs(spark, replay):
+    con = duck_for(folder("sf0.001"))
+    rows = con.execute(f"SELECT tracker_id, c.date, min(loaded_at) FROM ({CLEAN_REVIEWS_SQL}) c JOIN product_reviews p "
+                       "USING (review_id) JOIN trackers t ON t.product_id = c.product_id GROUP BY tracker_id, review_id, c.date").fetchall()
+    reviews = defaultdict(list)
+    for tracker, day, known in rows:
+        reviews[tracker].append((day, known))
+    found = {r.run_id: tuple(r)[1:] for r in history_queries.review_load_runs(spark, folder("sf0.001")).collect()}
+    assert found == plain_loads(replay.runs, reviews) and any(r[4] for r in found.values())
+
+
+def test_loads_that_read_nothing(spark):
+    """A review dated ahead stops later runs until its day; what they would have found is left to the next that reads."""
+    start, at = dt.date(2021, 1, 1), [dt.datetime(2021, 2, 1) + dt.timedelta(7 * k) for k in range(6)]
+    reviews = [(dt.date(2021, 1, 5), at[0]), (dt.date(2021, 2, 17), at[1]), (dt.date(2021, 2, 9), at[2]),
+               (dt.date(2021, 2, 18), at[2]), (dt.date(2021, 2, 20), at[3]), (start, at[0]), (dt.date(2021, 3, 1), at[5])]
+    runs = [(k, 7, at[j], start) for k, j in enumerate((0, 1, 1, 2, 3, 4))] + [(9, 8, at[0], start)]
+    known = spark.createDataFrame([(5, *r) for r in reviews], "product_id long, date date, loaded_at timestamp")
+    trackers = spark.createDataFrame([(7, 5, start), (8, 6, start)], "tracker_id long, product_id long, start_date date")
+    logged = spark.createDataFrame(runs, "run_id long, tracker_id long, started_at timestamp, start_date date")
+    found = history.review_load_runs(logged, history.reviews_by_run(logged, trackers, known))
+    found = {r.run_id: tuple(r)[1:] for r in found.collect()}
+    assert found == plain_loads(runs, defaultdict(list, {7: reviews}))
+    assert [found[k][2] for k in (2, 3, 4)] == [True, True, False] and found[4][3] == 2
+
+
 def test_case_load_runs(spark):
     con = duck_for(folder("sf0.01"))
     usable = {r.feed_id for r in feeds.parse_feeds(spark.read.parquet(os.path.join(folder("sf0.01"), "case_feeds.parquet")))

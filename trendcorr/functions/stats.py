@@ -61,6 +61,12 @@ def _minor(a: Column, b: Column, c: Column, d: Column) -> Column:
     return F.coalesce(exact, a.cast("double") * b.cast("double") - c.cast("double") * d.cast("double"))
 
 
+def is_line(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
+    """Whether r is exactly 1 or -1, or undefined as a series is constant, told from whole sums."""
+    cov = (n * sxy - sx * sy).cast(_EXACT)
+    return _minor((n * sxx - sx * sx).cast(_EXACT), (n * syy - sy * sy).cast(_EXACT), cov, cov) <= 0
+
+
 def partial_correlation(x: Column | str, y: Column | str, given: Column | str) -> Column:
     """Aggregate: r of integer columns ``x`` and ``y`` with ``given`` held constant; rows without NULLs are expected.
 

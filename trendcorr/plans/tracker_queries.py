@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trendcorr.functions.dates import format_date
 from trendcorr.functions.stats import round_coefficient
+from trendcorr.operators import evidence
 from trendcorr.operators.cases import case_series
 from trendcorr.operators.reviews import valid_review_flags
 from trendcorr.operators.runs import batch_restart_history
@@ -82,6 +83,25 @@ def volume_adjusted_correlation(spark: SparkSession, root: str) -> DataFrame:
     return adjusted(aligned, tracker_volume(src.trackers, flags))
 
 
+def correlation_chance_test(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracker: how often a correlation this high arises between series without common timing."""
+    return evidence.chance_shares(weekly_series(spark, root))
+
+
+def correlation_change_point(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracker: the week in which the link between complaints and cases changed most."""
+    return evidence.change_points(weekly_series(spark, root))
+
+
+def local_case_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per product category: do complaints follow local cases beyond what all trackers share in a week?"""
+    src = Inputs(spark, root)
+    categories = (src.trackers.select("tracker_id", "product_id")
+                  .join(src.table("products").select("product_id", "category"), "product_id")
+                  .select("tracker_id", "category"))
+    return evidence.local_effects(weekly_series(spark, root), categories)
+
+
 def report_series(spark: SparkSession, root: str) -> DataFrame:
     """Both weekly series by week for charting, unscaled, numbered per tracker."""
     w = Window.partitionBy("tracker_id").orderBy("week")
