@@ -8,6 +8,7 @@ stop after the first page whose last date is on or before the mark.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import re
 
@@ -18,7 +19,9 @@ import pytest
 from support import folder, normalized_rows, spark_rows
 from trendcorr.functions.dates import MONTHS
 from trendcorr.functions.text import EMOJI_RANGES, PLACEHOLDER, WHITESPACE
+from trendcorr.operators.crawl import pages_due
 from trendcorr.plans import crawl_queries as crq
+from trendcorr.plans import jobs
 from trendcorr.sources.html import REVIEW_SELECTORS, select_text
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(folder(f))]
@@ -196,3 +199,57 @@ def test_weekly_job_from_raw_composes_the_ingested_tables(spark, crawled):
             "correlation_coeff"]
     assert spark_rows(got.select(cols)) == spark_rows(expected.select(cols))
     assert got.count() > 0
+
+
+def plain_reviews(pages):
+    """Reviews cut out of well-formed pages with a pattern, latest page last."""
+    latest = {}
+    for r in sorted((r for r in pages.itertuples() if r.html is not None), key=lambda r: (r.fetched_at, r.page_id)):
+        seen = set()
+        for part in re.split('(?=<div id="[^"]+" data-hook="review")', r.html)[1:]:
+            review = re.match('<div id="([^"]+)"', part).group(1)
+            depth = [1 if m.group(0) == "<div" else -1 for m in re.finditer("<div|</div>", part)]
+            if review in seen or 0 not in list(itertools.accumulate(depth)):
+                continue
+            seen.add(review)
+            texts, dates = select_text(part, REVIEW_SELECTORS.values())
+            found = [d for s in dates for d in find_dates(s)]
+            latest[r.product_id, review] = (found[0] if found else None, texts[0] if texts else None)
+    return [(*key, day, _EMOJI_RE.sub("", text.strip(WHITESPACE))) for key, (day, text) in latest.items()
+            if day and day > MARK and text is not None and text.strip(WHITESPACE) not in ("", PLACEHOLDER)]
+
+
+def test_crawled_review_table(spark, crawled):
+    root, pages = crawled
+    _cmp(crq.crawled_review_table(spark, root), plain_reviews(pages), ["product_id", "review_id", "date", "review"])
+
+
+def _review(number, day, text, end="</div>"):
+    """A review element as a listing page has it, made up for the test."""
+    data = "" if text is None else f'<div class="a-row a-spacing-small review-data"><b>{text}</b></div>'
+    return (f'<div id="{number}" data-hook="review"><span class="a-size-base a-color-secondary review-date">'
+            f"Reviewed on {day}</span>{data}{end}")
+
+
+def test_crawled_reviews_are_added_once(spark):
+    """The latest page counts, even if it emptied a review; a later crawl adds only reviews that are new."""
+    late, early = "March 3, 2021", "March 1, 2021"
+    pages = [(1, 1, _review("a", early, "old") + _review("b", early, "gone") + _review("a", late, "twice")),
+             (2, 2, _review("a", late, "new\nlines") + _review("b", early, None) + _review("c", "no day", "x") + _review("", late, "x")),
+             (3, 2, "<script>" + _review("s", late, "x") + "</script><p>May 1, 2021" + _review("d", late, "cut", "")),
+             (4, 3, _review("a", late, "changed") + _review("e", early, "late find") + _review("o", "January 1, 2020", "x"))]
+    frame = spark.createDataFrame([(7, p, dt.datetime(2021, 4, day), html) for p, day, html in pages],
+                                  "product_id long, page_id long, fetched_at timestamp, html string")
+    table = jobs.new_job_database(spark, "crawl_test").crawled_reviews
+    assert [jobs.append_crawled_reviews(frame.where(f"page_id <= {n}"), table) for n in (3, 3, 4)] == [1, 0, 1]
+    assert sorted(map(tuple, spark.table(table).collect())) == [
+        (7, "a", dt.date(2021, 3, 3), "new\nlines"), (7, "e", dt.date(2021, 3, 1), "late find")]
+
+
+def test_a_run_on_a_past_day_reads_no_page(spark):
+    """Neither before the default mark, nor for a product whose stored mark has reached the day."""
+    pages = spark.createDataFrame([(1, 1), (2, 2)], "page_id long, product_id long")
+    marks = spark.createDataFrame([(1, dt.date(2021, 5, 1))], "product_id long, mark date")
+    read = {day: {r.product_id for r in pages_due(pages, marks, day).collect()}
+            for day in (MARK, dt.date(2021, 5, 1), dt.date(2021, 5, 2))}
+    assert list(read.values()) == [set(), {2}, {1, 2}]

@@ -29,10 +29,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendcorr.functions.dates import DEFAULT_MARK, extract_dates
-from trendcorr.functions.text import clean_lines, remove_emoji, split_lines
+from trendcorr.functions.text import clean_lines, remove_emoji, split_lines, strip_text
 from trendcorr.operators.marks import NEVER, day_or_never, walk_marks
+from trendcorr.operators.reviews import drop_blank_text
 from trendcorr.session import checkpoint_root
-from trendcorr.sources.html import html_select_text
+from trendcorr.sources.html import html_reviews, html_select_text
 
 _PAGE_KEYS = ("page_id", "product_id", "crawl_id", "page_no", "fetched_at", "http_status")
 
@@ -217,6 +218,21 @@ def ingest_reviews(pages: DataFrame, initial_marks: DataFrame | None = None,
     return rows.withColumn("review", remove_emoji("review"))
 
 
+def crawled_reviews(pages: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
+    """Each review of the crawled pages once, with the date written beside its own text.
+
+    Of several pages with a review the latest counts.  Only then are reviews left out that have no date after
+    ``mark`` or no text, so an older version never stands in for a review that was emptied.
+    """
+    version = F.struct("fetched_at", "page_id", -F.col("position"))
+    date = F.try_element_at(F.flatten(F.transform("dates", lambda d: extract_dates(d))), F.lit(1))
+    latest = (html_reviews(pages).select("product_id", "review_id", version.alias("version"),
+                                         F.struct(date.alias("date"), F.get("texts", F.lit(0)).alias("review")).alias("found"))
+              .groupBy("product_id", "review_id").agg(F.max_by("found", "version").alias("found")))
+    return (drop_blank_text(latest.select("product_id", "review_id", "found.*").where(F.col("date") > _mark_col(mark)))
+            .withColumn("review", remove_emoji(strip_text("review"))))
+
+
 def page_status(parts: DataFrame, marks: DataFrame) -> DataFrame:
     """Per page: fetch status, whether the walk read it, and what it held."""
     return (parts.join(marks, "crawl_id", "left")

@@ -66,6 +66,13 @@ def crawl_summary(spark: SparkSession, root: str) -> DataFrame:
     return cr.crawl_summary(_parts(spark, root))
 
 
+def crawled_review_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table of crawled reviews, each with the date beside its own text."""
+    table = jobs.new_job_database(spark, "crawled_reviews").crawled_reviews
+    jobs.append_crawled_reviews(Inputs(spark, root).review_pages, table)
+    return spark.table(table)
+
+
 def crawl_reviews_after_mark(spark: SparkSession, root: str) -> DataFrame:
     return cr.crawl_reviews_after_mark(_parts(spark, root), None, DEFAULT_MARK)
 

@@ -73,6 +73,10 @@ class JobTables:
     def page_reviews(self) -> str:
         return f"{self.database}.page_reviews"
 
+    @property
+    def crawled_reviews(self) -> str:
+        return f"{self.database}.crawled_reviews"
+
     @property
     def page_status(self) -> str:
         return f"{self.database}.page_status"
@@ -342,6 +346,14 @@ def ingest_reviews_job(spark: SparkSession, pages: DataFrame, tables: JobTables,
     return appended
 
 
+def append_crawled_reviews(pages: DataFrame, table: str, default: str = DEFAULT_MARK) -> int:
+    """Append the reviews of crawled pages that ``table`` doesn't hold yet, however old they are; return their number."""
+    spark = pages.sparkSession
+    catalog.create_table(spark, table, catalog.CRAWLED_REVIEWS_SCHEMA)
+    keys = ["product_id", "review_id"]
+    return catalog.append_rows(cr.crawled_reviews(pages, default).join(spark.table(table).select(*keys), keys, "left_anti"), table)
+
+
 def weekly_job_from_raw(spark: SparkSession, trackers: DataFrame, pages: DataFrame,
                         feeds: DataFrame, tables: JobTables,
                         default: str = DEFAULT_MARK) -> DataFrame:

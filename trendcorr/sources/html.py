@@ -103,6 +103,72 @@ class _SelectText(HTMLParser):
                 buf.append(data)
 
 
+class _SelectSections(_SelectText):
+    """Also notes which selected elements lie inside each section that is closed."""
+
+    def __init__(self, selectors: Sequence[tuple[str, str]], tag: str, hook: str):
+        super().__init__(selectors)
+        self._section = (tag, hook)
+        self._unclosed: list[tuple[int, int]] = []   # depth and number of open sections
+        self.sections: list[dict] = []
+
+    def _begin(self, tag, attrs) -> bool:
+        found = dict(attrs)
+        if (tag, found.get("data-hook")) != self._section or not found.get("id"):
+            return False
+        self.sections.append({"id": found["id"], "begin": [len(r) for r in self.results], "end": None})
+        return True
+
+    def _finish(self, number: int) -> None:
+        self.sections[number]["end"] = [len(r) for r in self.results]
+
+    def handle_starttag(self, tag, attrs):
+        super().handle_starttag(tag, attrs)
+        if self._begin(tag, attrs):
+            self._unclosed.append((len(self._stack), len(self.sections) - 1))
+
+    def handle_startendtag(self, tag, attrs):
+        super().handle_startendtag(tag, attrs)
+        if self._begin(tag, attrs):
+            self._finish(-1)
+
+    def handle_endtag(self, tag):
+        super().handle_endtag(tag)
+        while self._unclosed and self._unclosed[-1][0] > len(self._stack):
+            self._finish(self._unclosed.pop()[1])
+
+
+def select_sections(html: str | None, selectors: Sequence[tuple[str, str]], tag: str = "div",
+                    hook: str = "review") -> list[tuple[str, list[list[str]]]]:
+    """Each closed ``tag`` element with this ``data-hook`` and an id: the id and, per selector, the texts inside it."""
+    parser = _SelectSections(selectors, tag, hook)
+    parser.feed(html or "")
+    parser.finish()
+    return [(s["id"], [["".join(parts) for parts in found[a:b]] for found, a, b in zip(parser.results, s["begin"], s["end"])])
+            for s in parser.sections if s["end"]]
+
+
+def html_reviews(pages: DataFrame) -> DataFrame:
+    """One row per review element of ``pages(product_id, page_id, fetched_at, html)``.
+
+    Columns: the page's without ``html``, review_id, position on the page, and the texts and date texts inside.
+    """
+    keys = ["product_id", "page_id", "fetched_at"]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [*keys, "review_id", "position", "texts", "dates"]
+        for pdf in batches:
+            rows = [(*page, review, k, *found) for *page, html in pdf[[*keys, "html"]].itertuples(index=False)
+                    for k, (review, found) in enumerate(select_sections(html, list(REVIEW_SELECTORS.values())))]
+            yield pd.DataFrame(rows, columns=names)
+
+    # As in html_select_text, pages are spread before they are parsed.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (pages.select(*keys, "html").where("html is not null").repartition(tasks, "page_id")
+            .mapInPandas(parse, "product_id long, page_id long, fetched_at timestamp, review_id string, position int, "
+                                "texts array<string>, dates array<string>"))
+
+
 def select_text(html: str | None, selectors: Sequence[tuple[str, str]]) -> list[list[str]]:
     """For each selector, the texts of the matching elements of one page."""
     if html is None:
