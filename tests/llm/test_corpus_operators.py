@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from trendcorr.llm import (compression, licenses, mixing, packing, private_data, repeated_text, simhash, subwords, toxicity,
@@ -145,8 +146,9 @@ def test_known_words_give_the_tokenizer_s_ids():
         assert found == [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def test_repeated_passages_go(docs, texts, nothing):
-    seen, want = {}, {}
+def without_repeats(texts):
+    """Bytes, removed bytes, removed spans and hash of the rest for each text, byte by byte."""
+    seen, out = {}, {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = bytearray(len(data))
@@ -154,7 +156,12 @@ def test_repeated_passages_go(docs, texts, nothing):
             if seen.setdefault(data[at:at + 50], i) < i:
                 gone[at:at + 50] = b"\1" * 50
         kept = bytes(b for b, g in zip(data, gone) if not g)
-        want[i] = (len(data), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), hashlib.sha256(kept).hexdigest())
+        out[i] = (len(data), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), hashlib.sha256(kept).hexdigest())
+    return out
+
+
+def test_repeated_passages_go(docs, texts, nothing):
+    want = without_repeats(texts)
     rows = repeated_text.without_repeats(docs).collect()
     assert len(rows) == docs.count()
     for r in rows:
@@ -165,6 +172,22 @@ def test_repeated_passages_go(docs, texts, nothing):
     assert repeated_text.without_repeats(nothing).count() == 0
 
 
+def test_a_line_in_every_document_fills_no_bucket(spark, monkeypatch):
+    """Lines of 25 to 80 bytes in all documents, with other text around them, once or twice."""
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 5e3)
+    lines = [prose(k, 40)[:size] for k, size in ((1, 25), (2, 49), (3, 50), (4, 80))]
+    texts = [prose(1000 + i, 6) + lines[i % 4] + prose(3000 + i, 8) + lines[3] + prose(5000 + i, i % 9) for i in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    found = repeated_text.without_repeats(rows).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == without_repeats(texts)
+
+    frame = pd.DataFrame({"doc": range(400), "text": texts})
+    packed = pd.concat(repeated_text._first_digits(50, 20)(iter([frame])))
+    strings = np.concatenate([repeated_text.unpack(data)[3] for data in packed.loc[packed["kind"] == "digit", "data"]])
+    assert np.unique(strings, return_counts=True)[1].max() < repeated_text.COMMON
+    assert packed.loc[packed["kind"] == "open", "bucket"].nunique() > 10
+
+
 def test_trie_join_finds_all_near_pairs():
     draw = np.random.default_rng(3)
     centres = draw.integers(0, 1 << 63, 40, dtype=np.uint64)

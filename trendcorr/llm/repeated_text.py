@@ -10,6 +10,10 @@ is found by comparing hashes, from coarse to fine.  Suffixes are not sorted:
    earlier document has the same stretch, all its windows are repeated.
 3. What is left, mostly the edges of passages, is compared window by window.
 
+A string that very many documents hold, such as a common line, never fills a bucket: each batch of
+documents sends at most a few stretches around it, which suffice to tell that it is shared, and
+leaves its others to the third step.  There, each task sends equal windows once.
+
 Digits, as the hashes are called here, travel as packed arrays, a few per task and bucket, and not as rows.
 """
 
@@ -30,6 +34,7 @@ from trendcorr.llm.common import documents, stored
 GRAM = 20               # bytes of the first digit
 SEGMENT = 1 << 20       # bytes hashed at once
 BUCKET_BYTES = 16e6     # text per bucket
+COMMON = 8              # stretches around one string from which on a batch sends only two of them to its bucket
 NO_ID = np.iinfo(np.int64).max
 PACKED = "kind string, bucket long, data binary"
 BASE = 0x9E3779B97F4A7C15   # odd, so that it has an inverse modulo 2**64
@@ -141,6 +146,20 @@ def firsts_of(keys: list[np.ndarray], doc: np.ndarray) -> tuple[np.ndarray, np.n
     return low, high
 
 
+def inner_items(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Marks all but the first and last item of each key with COMMON items or more from several documents.
+
+    Items are sorted by key and ``doc``.  Equal stretches of several documents are gone before, so the two that
+    stay differ in document and stretch: whoever shares the key learns from them that it is shared.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))[:len(keys)]
+    sizes = np.diff(np.append(starts, len(keys)))
+    ends = starts + sizes - 1
+    inner = np.repeat((sizes >= COMMON) & (doc[starts] < doc[ends]), sizes)
+    inner[starts] = inner[ends] = False
+    return inner
+
+
 def send(kind: str, bucket: np.ndarray, doc: np.ndarray, check: np.ndarray, row: np.ndarray,
          *items: np.ndarray) -> pd.DataFrame:
     """One packed row per bucket: the documents concerned, then the items, each with its document's place."""
@@ -182,7 +201,10 @@ def _first_digits(window: int, buckets: int) -> Callable:
             start, count = start.astype(np.uint32), count.astype(np.uint16)
             yield send("repeated", home(doc, check, buckets)[row[known]], doc, check, row[known], start[known], count[known])
             new = np.flatnonzero(~known)
-            new = new[np.argsort(gram[new], kind="stable")]
+            new = new[np.lexsort((doc[row[new]], gram[new]))]
+            common = inner_items(gram[new], doc[row[new]])
+            left, new = new[common], new[~common]
+            yield send("open", home(doc, check, buckets)[row[left]], doc, check, row[left], start[left], count[left])
             yield send("digit", (gram[new] % np.uint64(buckets)).astype(np.int64), doc, check, row[new],
                        gram[new], stretch[new] >> np.uint64(16), start[new], count[new])
 
@@ -191,7 +213,7 @@ def _first_digits(window: int, buckets: int) -> Callable:
 
 def _second_digits(buckets: int) -> Callable:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        out = [rows[rows["kind"] == "repeated"]]
+        out = [rows[rows["kind"] != "digit"]]
         digits = rows.loc[rows["kind"] == "digit", "data"]
         if len(digits):
             doc, check, row, gram, stretch, start, count = gathered(digits)
@@ -263,9 +285,15 @@ def _last_digits(window: int, buckets: int) -> Callable:
         if found:
             hashes, piece, within = (np.concatenate(x) for x in zip(*found))
             row, start = np.array([p[0] for p in pieces])[piece], np.array([p[1] for p in pieces])[piece] + within
-            order = np.argsort(hashes, kind="stable")
-            out.append(send("window", (hashes[order] % np.uint64(buckets)).astype(np.int64), np.array(ids, np.int64),
-                            np.array(checks, np.uint32), row[order], hashes[order], start[order].astype(np.uint32)))
+            doc, check, start = np.array(ids, np.int64), np.array(checks, np.uint32), start.astype(np.uint32)
+            # Of equal windows in this task only those of the first document need to be compared with other tasks.
+            known = firsts_of([hashes], doc[row])[0] < doc[row]
+            out.append(send("repeated", home(doc, check, buckets)[row[known]], doc, check, row[known], start[known],
+                            np.ones(known.sum(), np.uint16)))
+            new = np.flatnonzero(~known)
+            new = new[np.argsort(hashes[new], kind="stable")]
+            out.append(send("window", (hashes[new] % np.uint64(buckets)).astype(np.int64), doc, check, row[new],
+                            hashes[new], start[new]))
         return pd.concat(out) if out else pd.DataFrame({"kind": [], "bucket": [], "data": []})
 
     return run
@@ -273,9 +301,13 @@ def _last_digits(window: int, buckets: int) -> Callable:
 
 def _settle(buckets: int) -> Callable:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        doc, check, row, hashes, start = gathered(rows["data"])
+        windows, settled = rows.loc[rows["kind"] == "window", "data"], rows[rows["kind"] == "repeated"]
+        if not len(windows):
+            return settled
+        doc, check, row, hashes, start = gathered(windows)
         at = firsts_of([hashes], doc[row])[0] < doc[row]
-        return send("repeated", home(doc, check, buckets)[row[at]], doc, check, row[at], start[at], np.ones(at.sum(), np.uint16))
+        return pd.concat([settled, send("repeated", home(doc, check, buckets)[row[at]], doc, check, row[at], start[at],
+                                        np.ones(at.sum(), np.uint16))])
 
     return run
 
