@@ -137,7 +137,7 @@ def test_known_words_give_the_tokenizer_s_ids():
     from tokenizers import Tokenizer
 
     tokenizer, draw = Tokenizer.from_file(packing.tokenizer_path()), random.Random(3)
-    parts = ["a", "J", "j", "H", "T", "é", "É", "İ", "ß", "Σ", "中", "\u030c", "\u0331", "\u0308", "\u0301", "'s", "'T", "'", ".", ",",
+    parts = ["a", "J", "j", "H", "T", "é", "É", "İ", "ß", "Σ", "中", "\u030c", "\u0331", "\u0308", "\u0301", "\u0344", "'s", "'T", "'", ".", ",",
              "!?", "#", "—", "7", "42", "<", "<|endoftext|>", "<|EndOfText|>", "foo", "Bar", " ", " ", "\n", "\x1c", "\x85", "\xa0"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)] + ["Long." * 100]
     known = packing.WordIds(tokenizer, {})
@@ -276,6 +276,23 @@ def test_classifiers_on_held_out_rows(spark):
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 603
 
 
+def test_phrases_clear_only_the_words_inside_them():
+    """The phrase is made up for the test; the same word elsewhere in the text still counts."""
+    lexicon = toxicity.Lexicon({" monst": 2.0, " grob": 3.0}, [0.0] * 3, {" monsters ball "})
+    table = toxicity.Folding()
+    sums = {"a Monsters Ball tonight": 0, "you monsters": 2, "monsters, monsters ball, you m0nsters": 2, "monsters ball grob": 3,
+            "the monsters ball monsters ball": 0, "monstrous monsters": 4, "": 0}
+    assert lexicon.sums([toxicity.fold(t, table) for t in sums]).tolist() == list(sums.values())
+
+
+def test_very_long_texts_are_scored_but_not_learned_from(spark):
+    docs = spark.createDataFrame([(1, "x" * 60_000), (2, "short"), (2, "short"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in (1, 2, 3)], "doc_id long, toxic int")
+    assert toxicity.training_texts(docs, labels, "toxic", 10)[0]["doc_id"].tolist() == [
+        i for i in (2, 3) if zlib.crc32(str(i).encode()) % 5]
+    assert toxicity.toxicity_scores(docs, labels).count() == 4
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
@@ -360,6 +377,8 @@ def test_versions_and_short_forms_of_licenses():
     cases = {gnu.format("", 2): {"gpl-2.0"}, gnu.format("", 3): {"gpl-3.0"}, gnu.format("Lesser ", "2.1"): {"lgpl-2.1"},
              gnu.format("Affero ", 3): {"agpl-3.0"}, gnu.format("", 2) + prose(1, 300) + gnu.format("", 3): {"gpl-2.0", "gpl-3.0"},
              "Licensed under the MIT License": {"mit-name"}, "SPDX-License-Identifier: MPL-2.0": {"mpl-2.0-spdx"},
+             "Distributed under the terms of the MIT license": {"mit-name"}, "It is MIT licensed": {"mit-adjective"},
+             "Under GNU GPL v3": {"gpl-3.0-letters"}, "Under GNU LGPL v2.1": {"lgpl-2.1-letters"},
              "GNU Lesser General Public License v3": {"lgpl-3.0-short"}, "Shared as CC BY-NC-SA 4.0": {"cc-by-nc-sa-4.0-short"}}
     scanner = licenses.Scanner(licenses.TEMPLATES, licenses.SHINGLE, licenses.SIMILARITY)
     for text, names in cases.items():

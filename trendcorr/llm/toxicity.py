@@ -3,8 +3,8 @@
 Texts are folded first: accents, look-alike letters of other alphabets and
 digits standing for letters become plain letters, anything else a blank.  An
 Aho-Corasick automaton then finds all lexicon entries in one sweep.  Entries are
-word beginnings with weights learned from labelled documents; phrases in which
-an entry is harmless take its weight back.  The sum, also in relation to the
+word beginnings with weights learned from labelled documents; inside phrases in
+which an entry is harmless it doesn't count.  The sum, also in relation to the
 text's length, gives the score.
 """
 
@@ -13,8 +13,8 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ LOOKALIKES = {
 }
 
 MAX_TRAINING_DOCS = 4000    # labelled documents of each class that the lexicon is learned from
+MAX_TRAINING_BYTES = 50_000 # longer documents are scored like all others, but nothing is learned from them
 STEMS = range(4, 10)        # lengths of the word beginnings considered
 MIN_DOCS = 8                # toxic documents that must hold an entry
 MIN_WEIGHT = 1.5            # log odds that an entry needs
@@ -57,24 +58,37 @@ def fold(text: str | None, table: Folding) -> str:
 
 @dataclass
 class Lexicon:
-    """Weights of entries and exceptions, and the coefficients of the final score."""
+    """Weights of entries, phrases in which entries are harmless, and the coefficients of the final score."""
 
     weights: dict[str, float]
     coefficients: list[float]
+    exceptions: set[str] = field(default_factory=set)
 
     def sums(self, texts: list[str]) -> np.ndarray:
-        """Summed weight of the entries in each folded text; a word that is repeated counts once."""
+        """Summed weight of the entries in each folded text, without those inside exception phrases.
+
+        A word that is repeated counts once.
+        """
         import ahocorasick
 
         if not self.weights:
             return np.zeros(len(texts))
         automaton = ahocorasick.Automaton()
-        for entry, weight in self.weights.items():
-            automaton.add_word(entry, (entry, weight))
+        for known in (*self.weights, *self.exceptions):
+            automaton.add_word(known, known)
         automaton.make_automaton()
-        # What follows an entry tells apart the words that begin with it.
-        found = ({(entry, t[at + 1:at + 4]): weight for at, (entry, weight) in automaton.iter(t)} for t in texts)
-        return np.array([max(0.0, sum(words.values())) for words in found])
+        return np.array([self._sum(text, automaton.iter(text)) for text in texts])
+
+    def _sum(self, text: str, matches: Iterator[tuple[int, str]]) -> float:
+        found = []      # where each entry begins, the entry, and what follows: it tells apart words that begin alike
+        for last, known in matches:
+            begin = last + 1 - len(known)
+            if known in self.exceptions:
+                while found and found[-1][0] >= begin:
+                    found.pop()
+            else:
+                found.append((begin, known, text[last + 1:last + 4]))
+        return sum(self.weights[entry] for entry, _ in sorted({f[1:] for f in found}))
 
     def scores(self, sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(_features(sums, lengths) @ np.array(self.coefficients))))
@@ -126,8 +140,7 @@ def learn_lexicon(texts: list[str], labels: list[int], class_sizes: tuple[int, i
                                      if any(" " + w[:n] in weights for w in (a, b) for n in STEMS)})
     for phrase, clean in phrases[False].items():
         if clean >= MIN_HARMLESS and clean * n_toxic > phrases[True][phrase] * n_clean:
-            held = lexicon.sums([phrase])[0]
-            weights[phrase] = weights.get(phrase, 0.0) - float(held)
+            lexicon.exceptions.add(phrase)
     x = _features(lexicon.sums(texts), np.array([len(t) for t in texts]))
     share = np.where(toxic, class_sizes[1] / max(n_toxic, 1), class_sizes[0] / max(n_clean, 1))
     lexicon.coefficients = _logistic(x, toxic.astype(float), share / max(share.sum(), 1e-9)).tolist()
@@ -146,12 +159,16 @@ def _logistic(x: np.ndarray, y: np.ndarray, share: np.ndarray, penalty: float =
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[pd.DataFrame, dict]:
-    """Up to ``per_class`` labelled texts of each class, and the class sizes; held-out documents never count."""
+    """Up to ``per_class`` labelled texts of each class, and the class sizes; held-out documents never count.
+
+    With MAX_TRAINING_BYTES this bounds what the driver gets, 400 MB for two classes of 4,000.
+    """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col(label).isin(0, 1))
     sizes = {int(k): int(n) for k, n in usable.groupBy(label).count().collect()}
     picked = [usable.where(F.col(label) == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
     chosen = picked[0].union(picked[1]).select("doc_id", F.col(label).alias("label"))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").toPandas()
+    rows = (docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= MAX_TRAINING_BYTES)
+            .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "label").toPandas())
     return rows.sort_values("doc_id", kind="stable"), sizes
 
 
