@@ -63,7 +63,8 @@ TEMPLATES = {
     "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
             "held liable for any damages arising from the use of this software.",
     "bsl-1.0-line": "under the Boost Software License, Version 1.0",
-    "mit-name": "under the MIT License",
+    "mit-name": "the MIT License",
+    "mit-adjective": "MIT licensed",
     "mit-short": "MIT License Copyright",
     "apache-2.0-name": "Apache License, Version 2.0",
     "apache-2.0-short": "under the Apache License 2.0",
@@ -90,6 +91,8 @@ for _name, (_kind, _version) in GNU.items():
                                 "License, or (at your option) any later version.")
     TEMPLATES[f"{_name}-name"] = f"{_license} version {_version}"
     TEMPLATES[f"{_name}-short"] = f"{_license} v{_version}"
+    if _name != "lgpl-2.0":     # "LGPL v2" is also how "LGPL v2.1" begins
+        TEMPLATES[f"{_name}-letters"] = f"GNU {_name.split('-')[0]} v{_version}"
 CREATIVE_COMMONS = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial",
                     "by-nd": "Attribution-NoDerivatives", "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
                     "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}

@@ -28,7 +28,7 @@ CACHED_WORDS = 600_000
 CACHED_LENGTH = 100     # bytes of the longest word that is kept
 TEXTS_AT_ONCE = 200
 CLOSING = re.compile(rb"[.,!?;:|&%*$#](?<=[a-z].)[.,!?;:|&%*$#]*(?=\s|$)")
-COMBINING = b"\xcc"     # first byte of the marks U+0300 to U+033F
+COMBINING = re.compile(b"[\xcc\xcd]")    # first byte of the marks U+0300 to U+036F
 PIECES = "doc_id long, no_id boolean, piece int, start long, length long, ids_crc32 long"
 
 
@@ -63,7 +63,7 @@ class WordIds:
         Texts that may hold special tokens, which have a case, or combining marks, which join
         some small letters but not their capitals, keep their letters.
         """
-        if b"<" not in text and COMBINING not in text:
+        if b"<" not in text and not COMBINING.search(text):
             text = text.lower()
         return CLOSING.sub(rb" \g<0>", text).split()
 
