@@ -133,8 +133,9 @@ def test_moves_in_turn():
             assert max(mark, marks.top_from(*joined, mark)) == max(step, marks.top_from(*then, step))
 
 
-def test_marks_of_many_loads(spark):
-    """Several loads a day, keys without an initial mark, and loads that only a low enough mark lets read."""
+def test_marks_of_many_loads(spark, monkeypatch):
+    """Several loads a span, keys without an initial mark, and loads that only a low enough mark lets read."""
+    monkeypatch.setattr(marks, "SPAN", marks.SPAN // marks.SPAN_DAYS)
     rng = np.random.default_rng(4)
     loads = [(int(rng.integers(0, 3)), k, dt.datetime(2021, 1, 1) + dt.timedelta(hours=int(rng.integers(0, 200))),
               [marks.NEVER, int(rng.integers(18600, 18700))], [int(rng.integers(18600, 18700)), marks.NEVER]) for k in range(200)]

@@ -6,7 +6,7 @@ after the mark reads nothing.  So each load needs the mark of the one before.
 
 Still, no task has to hold all loads of a key.  A load is a step function, "from this mark on, move it to that day",
 and two loads in turn are such a function again, mostly one of a single step.  Loads are joined to one function per
-UTC day, the marks are carried from day to day, and each day is then walked on its own.
+span of SPAN_DAYS days, the marks are carried from span to span, and each span is then walked on its own.
 
 A move has ``starts`` (ascending marks) and ``tops`` (the day that a load beginning there finds), both as day numbers.
 A mark only ever rises: a top before it leaves it as it is.
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEVER = -(1 << 31)                    # before every day; the first start of each move
-DAY = 86_400_000_000                  # microseconds
+SPAN_DAYS = 100                       # long enough that few groups hold a single load
+SPAN = SPAN_DAYS * 86_400_000_000     # in microseconds
 MOVE = "key long, id long, at long, starts array<int>, tops array<int>"
 
 
@@ -49,14 +50,14 @@ def in_turn(first: tuple[np.ndarray, np.ndarray], then: tuple[np.ndarray, np.nda
     return starts[np.append(True, new)], tops[np.append(True, new)]
 
 
-def _join_day(loads: pd.DataFrame) -> pd.DataFrame:
+def _join_span(loads: pd.DataFrame) -> pd.DataFrame:
     loads = loads.sort_values(["at", "id"])
     moves = list(zip(loads["starts"], loads["tops"]))
     joined = moves[0]
     for move in moves[1:]:
         joined = in_turn(joined, move)
-    day = int(loads["at"].iloc[0]) // DAY
-    return pd.DataFrame({"key": loads["key"].iloc[:1], "id": day, "at": day, "starts": [joined[0]], "tops": [joined[1]]})
+    span = int(loads["at"].iloc[0]) // SPAN
+    return pd.DataFrame({"key": loads["key"].iloc[:1], "id": span, "at": span, "starts": [joined[0]], "tops": [joined[1]]})
 
 
 def _walk(loads: pd.DataFrame) -> pd.DataFrame:
@@ -74,10 +75,10 @@ def walk_marks(moves: DataFrame, initial: DataFrame) -> DataFrame:
     ``initial`` has the mark before the first load of each key (key, mark); a key without one starts at NEVER.
     """
     walked = "key long, id long, mark int, moved int"
-    moves = moves.withColumn("at", F.unix_micros("at")).withColumn("day", F.floor(F.col("at") / F.lit(DAY)))
-    days = moves.groupBy("key", "day").applyInPandas(_join_day, MOVE)
+    moves = moves.withColumn("at", F.unix_micros("at")).withColumn("span", F.floor(F.col("at") / F.lit(SPAN)))
+    spans = moves.groupBy("key", "span").applyInPandas(_join_span, MOVE)
     begin = initial.select("key", day_or_never("mark").alias("mark"))
-    by_day = (days.join(begin, "key", "left").fillna(NEVER, ["mark"]).groupBy("key").applyInPandas(_walk, walked)
-              .select("key", F.col("id").alias("day"), "mark"))
-    return (moves.join(by_day, ["key", "day"]).groupBy("key", "day").applyInPandas(_walk, walked)
+    by_span = (spans.join(begin, "key", "left").fillna(NEVER, ["mark"]).groupBy("key").applyInPandas(_walk, walked)
+               .select("key", F.col("id").alias("span"), "mark"))
+    return (moves.join(by_span, ["key", "span"]).groupBy("key", "span").applyInPandas(_walk, walked)
             .select("key", "id", *[F.when(F.col(c) != NEVER, F.date_from_unix_date(c)).alias(c) for c in ("mark", "moved")]))
