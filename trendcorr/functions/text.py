@@ -6,6 +6,8 @@ they take part in whole-stage code generation.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,29 +77,41 @@ def keyword_pattern(keywords: str) -> str:
     return head + body
 
 
-def keyword_pattern_col(keywords: Column | str) -> Column:
-    """Column version of :func:`keyword_pattern` for per-row keyword lists."""
-    k = _as_col(keywords)
-    quoted = F.replace(F.replace(k, F.lit("\\E"), F.lit("\\E\\\\E\\Q")),
-                       F.lit("|"), F.lit("\\E|\\Q"))
-    quoted = F.replace(quoted, F.lit("I"), F.lit("i"))
-    for letter, kinds in _KINDS_OF_I.items():
-        quoted = F.replace(quoted, F.lit(letter), F.lit(f"\\E(?-i:{kinds})\\Q"))
-    return F.concat(F.lit("(?iu)\\Q"), quoted, F.lit("\\E"))
+def _folded_letters() -> tuple[str, str]:
+    """All characters that simple case folding changes, and what it makes of them."""
+    changed = {}
+    for c in map(chr, range(128, sys.maxunicode + 1)):
+        folds = [f for f in (c.casefold(), c.lower()) if len(f) == 1]
+        if folds and folds[0] != c:
+            changed[c] = folds[0]
+    return "".join(changed), "".join(changed.values())
+
+
+def fold_case(text: Column) -> Column:
+    """``text`` under simple Unicode case folding: 'S' and 'ſ' become 's', 'İ' and 'ß' stay as they are."""
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    old, new = _folded_letters()
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, letters + old, letters.lower() + new))
 
 
 def keyword_flag(text: Column | str, keywords: Column | str = DEFAULT_KEYWORDS) -> Column:
     """True when ``text`` contains any keyword as a substring; NULL when text is NULL.
 
     ``keywords`` is either a Python string (one pattern compiled once per
-    task) or a Column holding a keyword list per row, for example a tracker's
-    own keywords after a join.  The per-row form uses ``regexp_instr``, which
-    recompiles only when the pattern changes from one row to the next.
+    task) or a Column holding a keyword list per row.  Lists in columns are
+    sought as plain substrings, so nothing is compiled per row.
     """
     t = _as_col(text)
     if isinstance(keywords, str):
         return t.rlike(keyword_pattern(keywords))
-    return F.regexp_instr(t, keyword_pattern_col(keywords)) > 0
+    folded = fold_case(t)
+    return F.exists(keyword_list(keywords), lambda k: F.contains(folded, k))
+
+
+def keyword_list(keywords: Column | str) -> Column:
+    """The keywords of a '|'-separated list, case-folded."""
+    return F.split(fold_case(_as_col(keywords)), r"\|", -1)
 
 
 def split_lines(blocks: Column | str) -> Column:

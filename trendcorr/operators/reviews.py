@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from trendcorr.functions.dates import DEFAULT_MARK, iso_date, week_start
 from trendcorr.functions.text import (DEFAULT_KEYWORDS, is_blank_or_placeholder,
                                       keyword_flag, remove_emoji, strip_text)
+from trendcorr.operators.scent import scent_loss_phrase
 from trendcorr.operators.series import fill_weeks, keyword_matches
 
 
@@ -72,6 +73,22 @@ def valid_review_flags(reviews: DataFrame, keywords: str = DEFAULT_KEYWORDS) ->
             .where(F.col("date").isNotNull()))
 
 
+def scent_loss_reviews(reviews: DataFrame, keywords: str = DEFAULT_KEYWORDS) -> DataFrame:
+    """Valid reviews that hold a keyword or complain of missing scent, told apart by ``complains``.
+
+    ``phrase`` has the words of the complaint.  Texts are judged where they are read; only their phrases are
+    shuffled.  A review is its first load.
+    """
+    phrase = scent_loss_phrase(F.col("review"))
+    rows = text_flags(reviews.select("review_id", "product_id", "review", "loaded_at", phrase.alias("phrase"),
+                                     iso_date("review_date").alias("date")), keywords)
+    first = F.min(F.struct(_load_order(), "product_id", "date", "matches", "phrase"))
+    return (rows.groupBy("review_id").agg(first.alias("r"))
+            .where("r.date is not null and (r.matches or r.phrase is not null)")
+            .select("review_id", "r.product_id", "r.date", "r.matches", F.col("r.phrase").isNotNull().alias("complains"),
+                    "r.phrase"))
+
+
 def first_load_matches(trackers: DataFrame, loads: DataFrame, flags: DataFrame) -> DataFrame:
     """:func:`keyword_matches` for reviews that may be loaded more than once.
 

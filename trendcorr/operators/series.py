@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendcorr.functions.dates import week_start
 from trendcorr.functions.stats import partial_correlation, pearson
-from trendcorr.functions.text import keyword_flag
+from trendcorr.functions.text import fold_case, keyword_list
 
 
 def fill_weeks(weekly: DataFrame, keys: tuple[str, ...], week_col: str = "week",
@@ -51,14 +51,16 @@ def keyword_matches(trackers: DataFrame, reviews: DataFrame) -> DataFrame:
     """The rows of ``reviews`` once per keyword list of their product's trackers that they match.
 
     Matching runs once per (product, keyword list), not once per tracker:
-    trackers sharing a product and keywords share the work.  The distinct
-    (product, keywords) table is small; Spark measures it at run time and
-    broadcasts it when it fits, and splits the hot product's partitions when
-    it does not.
+    trackers sharing a product and keywords share the work.  Texts are case-folded
+    once, before they meet the lists, and keywords are sought as plain substrings:
+    no pattern is compiled per row.  Spark measures the table of lists at run time
+    and broadcasts it when it fits, and splits the hot product's partitions when it
+    does not.
     """
-    kw = trackers.select("product_id", "keywords").distinct()
-    return (reviews.join(kw, "product_id")
-            .where(keyword_flag("review", F.col("keywords"))).drop("review"))
+    lists = trackers.select("product_id", "keywords").distinct().withColumn("_words", keyword_list("keywords"))
+    folded = reviews.withColumn("_text", fold_case(F.col("review"))).drop("review")
+    return (folded.join(lists, "product_id")
+            .where(F.exists("_words", lambda w: F.contains("_text", w))).drop("_text", "_words"))
 
 
 def tracker_matches(trackers: DataFrame, found: DataFrame) -> DataFrame:

@@ -6,33 +6,14 @@ the others add nothing but their number, so no grid of words and weeks is built.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendcorr.functions.dates import DEFAULT_MARK, week_start
+from trendcorr.functions.text import fold_case
 from trendcorr.operators.reviews import after_mark
 
 
-def _folded_letters() -> tuple[str, str]:
-    """All characters that simple case folding changes, and what it makes of them."""
-    changed = {}
-    for c in map(chr, range(128, sys.maxunicode + 1)):
-        folds = [f for f in (c.casefold(), c.lower()) if len(f) == 1]
-        if folds and folds[0] != c:
-            changed[c] = folds[0]
-    return "".join(changed), "".join(changed.values())
-
-
-def fold_case(text: Column) -> Column:
-    """``text`` under simple Unicode case folding: 'S' and 'ſ' become 's', 'İ' and 'ß' stay as they are."""
-    ascii_only = ~text.rlike(r"[^\x00-\x7F]")
-    old, new = _folded_letters()
-    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, letters + old, letters.lower() + new))
-
-
 def weekly_word_counts(reviews: DataFrame) -> DataFrame:
     """Reviews per word and week; a word counts once per review."""
     words = F.array_distinct(F.regexp_extract_all(fold_case(F.col("review")), F.lit(r"\p{L}+"), 0))

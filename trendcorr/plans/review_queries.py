@@ -156,6 +156,11 @@ def words_moving_with_cases(spark: SparkSession, root: str) -> DataFrame:
     return words.words_moving_with_cases(rv.valid_reviews(src.product_reviews), weekly_new_cases(case_series(src.case_reports)))
 
 
+def scent_loss_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews with a scent keyword: which complain of missing scent, and in which words."""
+    return rv.scent_loss_reviews(_reviews(spark, root))
+
+
 def recover_bad_days(spark: SparkSession, root: str) -> DataFrame:
     """The days of quarantined reviews and case reports, read in further layouts."""
     src = Inputs(spark, root)

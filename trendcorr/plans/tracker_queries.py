@@ -15,7 +15,8 @@ from trendcorr.functions.dates import format_date
 from trendcorr.functions.stats import round_coefficient
 from trendcorr.operators import evidence
 from trendcorr.operators.cases import case_series
-from trendcorr.operators.reviews import valid_review_flags
+from trendcorr.operators.reviews import scent_loss_reviews, valid_review_flags
+from trendcorr.operators.scent import tracker_scent_loss_correlation
 from trendcorr.operators.runs import batch_restart_history
 from trendcorr.operators.series import lagged_pearson, series_pearson, tracker_volume
 from trendcorr.operators.series import volume_adjusted_correlation as adjusted
@@ -83,6 +84,13 @@ def volume_adjusted_correlation(spark: SparkSession, root: str) -> DataFrame:
     return adjusted(aligned, tracker_volume(src.trackers, flags))
 
 
+def scent_loss_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracker: does r change when only real complaints of missing scent count, not every keyword match?"""
+    src = Inputs(spark, root)
+    aligned = weekly_plan.tracker_aligned_days(*_weekly_inputs(spark, root))
+    return tracker_scent_loss_correlation(src.trackers, aligned, scent_loss_reviews(src.product_reviews).where("complains"))
+
+
 def correlation_chance_test(spark: SparkSession, root: str) -> DataFrame:
     """Per tracker: how often a correlation this high arises between series without common timing."""
     return evidence.chance_shares(weekly_series(spark, root))

@@ -4,11 +4,9 @@ double counting.
 Each stream reads newly landed files (reviews or API responses) and handles
 every micro-batch in ``foreachBatch`` with ordinary batch operators:
 
-* **first loads** - within a micro-batch each review's earliest row is used,
-  and reviews seen in earlier micro-batches are skipped.  Seen ids are kept
-  in a table partitioned by batch id, and a batch only looks at *earlier*
-  partitions, so replaying a batch after a failure sees exactly what its
-  first attempt saw;
+* **first loads** - Spark's keyed stream state holds, per review, the batch
+  that first saw it, so a batch only looks up its own ids, however many came
+  before.  Within a batch each review's earliest row is used;
 * **upserts** - per-key totals live in a table partitioned by month.  A batch
   rewrites only the months it touches, and each row records the last batch
   that changed it, so a replayed batch does not add its counts twice;
@@ -30,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcorr.functions.dates import DEFAULT_MARK, iso_date, week_start
-from trendcorr.functions.text import DEFAULT_KEYWORDS, keyword_flag
+from trendcorr.functions.text import DEFAULT_KEYWORDS
 from trendcorr.operators.feeds import feed_entries, feed_quarantine
-from trendcorr.operators.reviews import first_loads
+from trendcorr.operators.reviews import daily_review_counts, text_flags
 from trendcorr.session import checkpoint_root
 from trendcorr.sources import catalog
 
 _MICROS_PER_DAY = 86_400_000_000
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,6 @@ class StreamTables:
     database: str
     label: str
 
-    @property
-    def seen(self) -> str:
-        return f"{self.database}.{self.label}_seen"
-
     @property
     def totals(self) -> str:
         return f"{self.database}.{self.label}_totals"
@@ -59,15 +55,23 @@ class StreamTables:
         return f"{self.database}.{self.label}_side"
 
 
-def _new_first_loads(batch: DataFrame, batch_id: int, seen_table: str) -> DataFrame:
-    """Earliest row per review in this batch, for reviews no earlier batch saw."""
-    spark = batch.sparkSession
-    earlier = spark.table(seen_table).where(F.col("batch_id") < F.lit(batch_id)) \
-        .select("review_id")
-    fresh = first_loads(batch).join(earlier, "review_id", "left_anti").persist()
-    catalog.overwrite_partitions(
-        fresh.select("review_id", F.lit(batch_id).cast("bigint").alias("batch_id")), seen_table)
-    return fresh
+def new_reviews(stream: DataFrame, keywords: str = DEFAULT_KEYWORDS) -> DataFrame:
+    """The earliest row per review in each micro-batch, for reviews that no earlier batch held.
+
+    Columns: review_id, loaded_at, product_id, date (NULL if it names no day), has_text and matches.  All rows of
+    a batch share one ``current_timestamp``, which a replay repeats; a review is new if its first and last are the
+    same.  The state keeps no text.  It lies on the executors' disks and in the checkpoint, unless the session
+    names another state store.  Start the result in update mode.
+    """
+    spark = stream.sparkSession
+    if not spark.conf.get(_STATE_STORE, None):
+        spark.conf.set(_STATE_STORE, _ON_DISK)
+    rows = text_flags(stream.select("review_id", "product_id", "review", "loaded_at",
+                                    iso_date("review_date").alias("date")), keywords)
+    return (rows.withColumn("batch", F.current_timestamp()).groupBy("review_id")
+            .agg(F.min(F.struct("loaded_at", "product_id", "date", "has_text", "matches")).alias("r"),
+                 F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+            .where("first_batch = last_batch").select("review_id", "r.*"))
 
 
 def _upsert_totals(deltas: DataFrame, batch_id: int, table: str, keys: list[str],
@@ -96,8 +100,6 @@ def _upsert_totals(deltas: DataFrame, batch_id: int, table: str, keys: list[str]
 def _ensure_review_tables(spark: SparkSession, tables: StreamTables, key_col: str,
                           measures: tuple[str, str], side_schema: str | None) -> None:
     checkpoint_root(spark)
-    catalog.create_partitioned_table(spark, tables.seen, "review_id BIGINT, batch_id BIGINT",
-                                     "batch_id")
     catalog.create_partitioned_table(
         spark, tables.totals,
         f"product_id BIGINT, {key_col} DATE, {measures[0]} BIGINT, {measures[1]} BIGINT, "
@@ -119,17 +121,12 @@ def review_counts_stream(stream: DataFrame, tables: StreamTables, checkpoint: st
     _ensure_review_tables(spark, tables, "date", measures, None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_first_loads(batch, batch_id, tables.seen)
-        rows = (fresh.withColumn("date", iso_date("review_date"))
-                .where(F.col("date") > F.lit(mark).cast("date")))
-        deltas = (rows.groupBy("product_id", "date")
-                  .agg(F.count("review").alias(measures[0]),
-                       F.count_if(keyword_flag("review", keywords)).alias(measures[1])))
+        deltas = daily_review_counts(batch, mark).persist()
         _upsert_totals(deltas, batch_id, tables.totals, ["product_id", "date"],
                        list(measures), "date")
-        fresh.unpersist()
+        deltas.unpersist()
 
-    return _start(stream, handle, checkpoint, available_now)
+    return _start(new_reviews(stream, keywords), handle, checkpoint, available_now)
 
 
 def review_counts_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
@@ -151,22 +148,19 @@ def weekly_review_counts_stream(stream: DataFrame, tables: StreamTables, checkpo
                           "loaded_at TIMESTAMP, batch_id BIGINT")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_first_loads(batch, batch_id, tables.seen)
-        rows = (fresh.withColumn("date", iso_date("review_date")).where(F.col("date").isNotNull())
-                .withColumn("week", week_start("date")))
+        rows = batch.where(F.col("date").isNotNull()).withColumn("week", week_start("date")).persist()
         deadline = (F.unix_date("week") + F.lit(allowed_days)).cast("long") * F.lit(_MICROS_PER_DAY)
         on_time = F.unix_micros("loaded_at") < deadline
         late = rows.where(~on_time).select("review_id", "product_id", "week", "loaded_at",
                                            F.lit(batch_id).cast("bigint").alias("batch_id"))
         catalog.overwrite_partitions(late, tables.side)
         deltas = (rows.where(on_time).groupBy("product_id", "week")
-                  .agg(F.count("review").alias("reviews"),
-                       F.count_if(keyword_flag("review", keywords)).alias("matches")))
+                  .agg(F.count_if("has_text").alias("reviews"), F.count_if("matches").alias("matches")))
         _upsert_totals(deltas, batch_id, tables.totals, ["product_id", "week"],
                        ["reviews", "matches"], "week")
-        fresh.unpersist()
+        rows.unpersist()
 
-    return _start(stream, handle, checkpoint, available_now)
+    return _start(new_reviews(stream, keywords), handle, checkpoint, available_now)
 
 
 def weekly_review_counts_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
@@ -216,7 +210,7 @@ def case_series_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 
 def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
