@@ -130,6 +130,18 @@ def test_loads_that_read_nothing(spark):
     assert [found[k][2] for k in (2, 3, 4)] == [True, True, False] and found[4][3] == 2
 
 
+def test_loads_between_runs_are_counted_together(spark):
+    """Loads move on to the next minute with a run, where few times are left; each load keeps its next run."""
+    at = [dt.datetime(2021, 3, 1, 5, 15, 20) + dt.timedelta(days=d) for d in (0, 7, 7.001, 30, 31)]
+    runs = spark.createDataFrame([(1, t) for t in at], "product_id long, started_at timestamp")
+    loads = [at[0] + dt.timedelta(minutes=47 * k - 20000) for k in range(1500)] + [t + dt.timedelta(seconds=k) for t in at for k in (-9, 0, 9)]
+    rows = spark.createDataFrame([(1, t, t) for t in loads], "product_id long, loaded_at timestamp, was timestamp")
+    moved = history.until_next_run(rows, runs, "product_id", "loaded_at").collect()
+    after = lambda t: min((a for a in at if a >= t), default=None)
+    assert len(moved) >= sum(after(t) is not None for t in loads) and len({r.loaded_at for r in moved}) < 25
+    assert all(after(r.loaded_at) == after(r.was) for r in moved)
+
+
 def test_case_load_runs(spark):
     con = duck_for(folder("sf0.01"))
     usable = {r.feed_id for r in feeds.parse_feeds(spark.read.parquet(os.path.join(folder("sf0.01"), "case_feeds.parquet")))
