@@ -11,6 +11,7 @@ import pytest
 
 from support import duck_for, folder
 from trendcorr.operators import feeds, history
+from trendcorr.operators.series import series_pearson
 from trendcorr.plans import feed_queries, history_queries
 from trendcorr.plans.review_queries import CLEAN_REVIEWS_SQL
 from trendcorr.plans.tracker_queries import WEEKLY_CORRELATION_SQL, WEEKLY_SERIES_SQL
@@ -142,6 +143,30 @@ def test_loads_between_runs_are_counted_together(spark):
     assert all(after(r.loaded_at) == after(r.was) for r in moved)
 
 
+def test_series_known_at_runs_is_kept_as_changes(spark):
+    """A run adds a few rows, not its whole series, and the coefficients are those of the whole series."""
+    day, weeks = dt.date(2021, 3, 1), 40  # a Monday
+    at = [dt.datetime(2021, 3, 1) + dt.timedelta(7 * k, 900) for k in range(weeks + 1)]
+    loads = [(d, d * d % 977 + 40 * d, at[d // 7 + 1]) for d in range(7 * weeks) if d // 7 not in (0, 5, 6, 20)]
+    late = [(37, 5000, at[15]), (3, 7, at[9]), (80, 1, at[30]), (81, 2, at[30])]
+    cases = history.case_changes(spark.createDataFrame(
+        [("x", str(day + dt.timedelta(d)), n, t) for d, n, t in loads + late],
+        "area_code string, obs_date string, number_of_cases long, loaded_at timestamp"))
+    runs = spark.createDataFrame([(10 * tracker + k % 2 + 1000 * k, tracker, t, "x", day + dt.timedelta(start))
+                                  for tracker, start in ((1, -9), (2, 16), (3, 900)) for k, t in enumerate(at) if k != 12],
+                                 "run_id long, tracker_id long, started_at timestamp, area_code string, start_date date")
+    matches = spark.createDataFrame([(tracker, day + dt.timedelta(7 * k), at[k + 1 + j], k % 5 + j) for tracker in (1, 2)
+                                     for k in range(7, weeks - 2) for j in (0, 1) if k not in (10, 11, 20)],
+                                    "tracker_id long, week date, known timestamp, matches long")
+    whole = history.known_weeks(runs.withColumn("mark", runs.start_date), cases, matches)
+    expected = {r.run_id: (r.weeks, pytest.approx(r.r)) for r in series_pearson(whole, ("run_id",)).collect()}
+    today = spark.createDataFrame([], f"tracker_id long, week date, {history.SERIES[0]} long, {history.SERIES[1]} long")
+    found = history.coefficients_known_at_runs(runs, cases, matches, today).collect()
+    assert {r.run_id: (r.weeks, r.r_then) for r in found if r.weeks} == expected and len(found) == runs.count()
+    marks = runs.selectExpr("tracker_id", "start_date as mark").distinct()
+    assert history.series_changes(history.known_states(runs, cases, matches), marks).count() < 10 * len(at) < whole.count()
+
+
 def test_case_load_runs(spark):
     con = duck_for(folder("sf0.01"))
     usable = {r.feed_id for r in feeds.parse_feeds(spark.read.parquet(os.path.join(folder("sf0.01"), "case_feeds.parquet")))
