@@ -167,6 +167,17 @@ def test_series_known_at_runs_is_kept_as_changes(spark):
     assert history.series_changes(history.known_states(runs, cases, matches), marks).count() < 10 * len(at) < whole.count()
 
 
+def test_load_replay_runs_without_python(spark, capsys):
+    """The marks of a tracker's runs are one fold over their list: no group of runs is sent to a Python worker."""
+    start = dt.date(2021, 1, 1)
+    runs = spark.createDataFrame([(1, 7, dt.datetime(2021, 2, 1), start)],
+                                 "run_id long, tracker_id long, started_at timestamp, start_date date")
+    found = spark.createDataFrame([(7, 1, start, 2)], "tracker_id long, run_id long, date date, reviews long")
+    history.review_load_runs(runs, found).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "InPandas" not in plan
+
+
 def test_case_load_runs(spark):
     con = duck_for(folder("sf0.01"))
     usable = {r.feed_id for r in feeds.parse_feeds(spark.read.parquet(os.path.join(folder("sf0.01"), "case_feeds.parquet")))
