@@ -149,6 +149,18 @@ def test_only_the_earliest_row_of_a_review_is_appended(spark):
     assert _rows(spark.table(tables.reviews)) == [(2, 1, D(2020, 3, 1), "b"), (3, 1, D(2020, 3, 5), "c")]
 
 
+def test_reviews_already_stored_start_no_batch(spark, monkeypatch):
+    """Stored ids are looked up once for all months: a rerun finds no month with new reviews."""
+    reviews = spark.createDataFrame(
+        [(k, 1, f"2020-0{k}-02", "a", 1, dt.datetime(2020, k, 3)) for k in (2, 3, 4)],
+        "review_id long, product_id long, review_date string, review string, stars int, loaded_at timestamp")
+    tables = jobs.new_job_database(spark, "rerun")
+    batches, append = [], jobs.append_after_marks
+    monkeypatch.setattr(jobs, "append_after_marks", lambda *a, **k: batches.append(append(*a, **k)) or batches[-1])
+    assert [jobs.incremental_append(spark, reviews, tables.reviews) for _ in range(2)] == [3, 0]
+    assert batches == [1, 1, 1]
+
+
 def test_batch_filters_reach_the_scan(spark):
     reports = Inputs(spark, folder("sf0.001")).case_reports
     start, end = jobs.load_periods(reports, "year")[0]
