@@ -1,8 +1,8 @@
 """Marks that move from load to load.
 
 An incremental load reads what lies after its mark and moves the mark to the latest day that it found.  How far it
-reads can depend on the mark as well: a crawl stops at the first page that reaches it, and a run whose day is not
-after the mark reads nothing.  So each load needs the mark of the one before.
+reads can depend on the mark as well: a crawl stops at the first page that reaches it.  So each load needs the mark
+of the one before.
 
 Still, no task has to hold all loads of a key.  A load is a step function, "from this mark on, move it to that day",
 and two loads in turn are such a function again, mostly one of a single step.  Loads are joined to one function per
